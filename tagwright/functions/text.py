@@ -201,8 +201,7 @@ def lemmatize_tokens(tokens: Column, verbs: list[str], exceptions: dict[str, lis
     else:
         exc_map = None
 
-    def one(w: Column) -> Column:
-        first = _rule_results(w)
+    def regular(w: Column, first: Column) -> Column:
         round1 = _shortest(known(F.concat(F.array(w), first)))
         # Further rounds, only for words whose first round found nothing.  Every rule
         # shortens a word, so length(w) rounds always suffice.
@@ -218,15 +217,19 @@ def lemmatize_tokens(tokens: Column, verbs: list[str], exceptions: dict[str, lis
             ),
             lambda acc: acc["r"],
         )
-        regular = (
-            F.when(round1.isNotNull(), round1)
-            .when(F.size(first) == 0, w)
-            .otherwise(F.coalesce(deeper, w))
-        )
+        return F.when(round1.isNotNull(), round1).when(F.size(first) == 0, w).otherwise(F.coalesce(deeper, w))
+
+    def one(w: Column) -> Column:
+        # Bind the rule results once: element_at(transform(array(x), f), 1) = f(x).
+        by_rules = F.element_at(F.transform(F.array(_rule_results(w)), lambda first: regular(w, first)), 1)
+        # Only words ending in s, ed or ing have rule results; any other word that is
+        # not an irregular form is returned as it is without further work.
+        suffixed = w.endswith("s") | w.endswith("ed") | w.endswith("ing")
+        out = F.when(suffixed, by_rules).otherwise(w)
         if exc_map is None:
-            return regular
+            return out
         from_exc = F.coalesce(_shortest(known(F.concat(F.array(w), F.element_at(exc_map, w)))), w)
-        return F.when(w.isin(forms), from_exc).otherwise(regular)
+        return F.when(w.isin(forms), from_exc).otherwise(out)
 
     return F.transform(tokens, one)
 

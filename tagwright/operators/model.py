@@ -117,7 +117,9 @@ def predicted_tags(margins: F.Column, classes: list[str]) -> F.Column:
 # ------------------------------------------------------------------ training
 
 
-def _partial_sums(train: DataFrame, theta: np.ndarray, c_value: float, n_terms: int, n_classes: int) -> np.ndarray:
+def _partial_sums(
+    train: DataFrame, theta: np.ndarray, c_value: float, n_terms: int, n_classes: int, n_parts: int
+) -> np.ndarray:
     """Sum over all rows of [loss_c ; d loss / d W ; d loss / d b] at ``theta`` (one Spark job)."""
     coef = theta[:n_terms]
     b = theta[n_terms]
@@ -140,34 +142,34 @@ def _partial_sums(train: DataFrame, theta: np.ndarray, c_value: float, n_terms:
                 acc[:n_classes] += c_value * loss
                 acc[n_classes : n_classes + n_terms * n_classes] += (x.T @ r).ravel()
                 acc[n_classes + n_terms * n_classes :] += r.sum(axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["partial"]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array([acc.tobytes()], type=pa.binary())], names=["partial"])
 
-    schema = "partial array<double>"
-    partials = train.select("idx", "val", "labels").mapInArrow(run, schema)
-    return _sum_arrays(partials, width)
+    partials = train.select("idx", "val", "labels").mapInArrow(run, "partial binary")
+    return sum_partials(partials, width, n_parts)
 
 
-def _sum_arrays(partials: DataFrame, width: int, fan_in: int = 32) -> np.ndarray:
-    """Add equal-length arrays, one per partition, in Spark before collecting.
+def sum_partials(partials: DataFrame, width: int, n_parts: int, direct_limit: int = 64, fan_in: int = 32) -> np.ndarray:
+    """Add equal-length float64 vectors (raw bytes, one per partition).
 
-    Partials are grouped into at most ``fan_in`` slots and summed there as vectors,
-    so the driver receives ``fan_in`` arrays however many partitions there are.
+    With few partitions the driver adds them; otherwise they are first added in
+    up to ``fan_in`` groups inside the cluster, so the driver never receives more
+    than ``max(direct_limit, fan_in)`` vectors whatever the partition count.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    slot = (F.spark_partition_id() % fan_in).alias("slot")
-    summed = (
-        partials.select(slot, array_to_vector("partial").alias("v"))
-        .groupBy("slot")
-        .agg(Summarizer.sum(F.col("v")).alias("s"))
-        .collect()
-    )
+    if n_parts > direct_limit:
+        slot = (F.spark_partition_id() % fan_in).alias("slot")
+
+        def add(pdf):
+            import pandas as pd
+
+            total = np.zeros(width)
+            for v in pdf["partial"]:
+                total += np.frombuffer(v, dtype=np.float64)
+            return pd.DataFrame({"partial": [total.tobytes()]})
+
+        partials = partials.select(slot, "partial").groupBy("slot").applyInPandas(add, "partial binary")
     total = np.zeros(width)
-    for r in summed:
-        total += r["s"].toArray()
+    for r in partials.collect():
+        total += np.frombuffer(r["partial"], dtype=np.float64)
     return total
 
 
@@ -177,8 +179,8 @@ def fit_one_vs_rest(
     n_terms: int,
     c_value: float = 1.0,
     max_iter: int = 1000,
-    gtol: float = 1e-7,
-    history: int = 10,
+    gtol: float = 1e-5,
+    history: int = 20,
 ) -> tuple[np.ndarray, np.ndarray, dict]:
     """Fit every class on ``train`` (idx, val, labels) and return (coef, intercept, info).
 
@@ -192,32 +194,54 @@ def fit_one_vs_rest(
     ).first()
     n = int(counts["n"])
     pos = np.array([int(counts[f"p{c}"] or 0) for c in range(k)])
+    n_parts = train.rdd.getNumPartitions()
+
+    def data_terms(theta_full):
+        sums = _partial_sums(train, theta_full, c_value, n_terms, k, n_parts)
+        f = sums[:k].copy()
+        g = np.vstack([sums[k : k + n_terms * k].reshape(n_terms, k), sums[k + n_terms * k :].reshape(1, k)])
+        return f, g
+
+    return solve_one_vs_rest(data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history)
+
+
+def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_iter: int = 1000, gtol: float = 1e-5, history: int = 20):
+    """Per-class L-BFGS on C * sum(logloss) + 0.5 |w|^2 sharing one data pass per step.
+
+    ``data_terms(theta)`` returns the data part of the objective and its gradient
+    for every class at ``theta`` ((n_terms + 1) x k, intercept last).  Each class
+    runs its own L-BFGS with a backtracking (Armijo) line search; classes that
+    have converged keep their point while the others continue.  The objective is
+    1-strongly convex in w, so a gradient below ``gtol`` bounds the distance to the
+    optimum by about ``gtol`` whatever the number of rows.
+    """
+    k = len(pos)
     coef = np.zeros((n_terms, k))
     intercept = np.zeros(k)
     constant = (pos == 0) | (pos == n)
     intercept[constant & (pos == n)] = np.inf
     intercept[constant & (pos == 0)] = -np.inf
     active = ~constant
-    info = {"n_train": n, "n_positive": pos.tolist(), "passes": 0, "iterations": [0] * k}
+    info = {"n_train": n, "n_positive": pos.tolist(), "passes": 0, "iterations": [0] * k, "backtracks": [0] * k}
     if n == 0 or not active.any():
         return coef, intercept, info
-
     dim = n_terms + 1
 
     def evaluate(theta_mat):
-        """theta_mat: (dim, k) -> f (k,), g (dim, k) including the penalty."""
         full = np.zeros((dim, k))
         full[:, active] = theta_mat[:, active]
-        sums = _partial_sums(train, full, c_value, n_terms, k)
+        f, g = data_terms(full)
         info["passes"] += 1
-        f = sums[:k].copy()
-        g = np.vstack([sums[k : k + n_terms * k].reshape(n_terms, k), sums[k + n_terms * k :].reshape(1, k)])
         w = theta_mat[:n_terms]
-        f += 0.5 * (w * w).sum(axis=0)
+        f = f + 0.5 * (w * w).sum(axis=0)
+        g = g.copy()
         g[:n_terms] += w
         return f, g
 
     theta = np.zeros((dim, k))
+    # Start each intercept at the log-odds of its class: the optimum when w = 0.
+    with np.errstate(divide="ignore"):
+        theta[n_terms, active] = np.log(pos[active] / (n - pos[active]))
     f, g = evaluate(theta)
     s_hist = [[] for _ in range(k)]
     y_hist = [[] for _ in range(k)]
@@ -225,6 +249,7 @@ def fit_one_vs_rest(
     direction = np.zeros((dim, k))
     done = ~active | (np.abs(g).max(axis=0) < gtol)
     iters = np.zeros(k, dtype=int)
+    backtracks = np.zeros(k, dtype=int)
 
     def lbfgs_direction(c):
         q = g[:, c].copy()
@@ -238,7 +263,8 @@ def fit_one_vs_rest(
             s, yv = s_hist[c][-1], y_hist[c][-1]
             q *= s.dot(yv) / yv.dot(yv)
         else:
-            q /= max(1.0, np.abs(q).max())
+            # First step: scale by a curvature estimate of the loss (at most C * n / 4 per unit x).
+            q /= max(1.0, 0.25 * n)
         for a, rho, s, yv in reversed(alphas):
             beta = rho * yv.dot(q)
             q += s * (a - beta)
@@ -255,17 +281,16 @@ def fit_one_vs_rest(
         for c in np.flatnonzero(~done):
             slope = g[:, c].dot(direction[:, c])
             if slope >= 0:
-                # Not a descent direction: restart from steepest descent.
                 s_hist[c].clear()
                 y_hist[c].clear()
-                direction[:, c] = -g[:, c] / max(1.0, np.abs(g[:, c]).max())
+                direction[:, c] = -g[:, c] / max(1.0, 0.25 * n)
                 step[c] = 1.0
                 continue
             if f_new[c] <= f[c] + 1e-4 * step[c] * slope or step[c] < 1e-12:
                 s = trial[:, c] - theta[:, c]
                 yv = g_new[:, c] - g[:, c]
                 rel = abs(f[c] - f_new[c]) / max(1.0, abs(f[c]))
-                stall[c] = stall[c] + 1 if rel < 1e-16 else 0
+                stall[c] = stall[c] + 1 if rel < 1e-15 else 0
                 theta[:, c] = trial[:, c]
                 f[c] = f_new[c]
                 g[:, c] = g_new[:, c]
@@ -282,9 +307,14 @@ def fit_one_vs_rest(
                 direction[:, c] = lbfgs_direction(c)
                 step[c] = 1.0
             else:
-                step[c] *= 0.5
+                backtracks[c] += 1
+                # Quadratic interpolation of the step, kept within [0.1, 0.5] of the last one.
+                denom = 2.0 * (f_new[c] - f[c] - step[c] * slope)
+                guess = -slope * step[c] ** 2 / denom if denom > 0 else 0.5 * step[c]
+                step[c] = min(0.5 * step[c], max(0.1 * step[c], guess))
     coef[:, active] = theta[:n_terms, active]
     intercept[active] = theta[n_terms, active]
     info["iterations"] = iters.tolist()
+    info["backtracks"] = backtracks.tolist()
     info["max_abs_gradient"] = float(np.abs(g[:, active]).max()) if active.any() else 0.0
     return coef, intercept, info

@@ -47,9 +47,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives lost executors)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint in the shared folder (survives lost executors).
+
+    The checkpoint job runs with adaptive execution switched off so that the
+    checkpointed table remembers its hash partitioning: later aggregations, windows
+    and joins on the same key then run without another shuffle.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
