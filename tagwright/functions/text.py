@@ -15,6 +15,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The 31 ASCII punctuation marks the pipeline removes: every ASCII mark but the hyphen.
 PUNCT = "!\"#$%&'()*+,./:;<=>?@[\\]^_`{|}~"
@@ -66,7 +67,7 @@ def strip_markup(c: Column) -> Column:
     return F.regexp_replace(c, MARKUP, "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decode_entities(s: pd.Series) -> pd.Series:
     """Decode every HTML character reference once, by HTML5 rules (Arrow-batched)."""
     return s.map(lambda v: v if v is None or "&" not in v else html.unescape(v))
