@@ -157,90 +157,97 @@ def drop_punct_tokens(tokens: Column) -> Column:
     return F.filter(stripped, lambda t: F.length(t) > 0)
 
 
-def _rule_results(x: Column) -> Column:
-    """Results of the verb suffix rules applied to one word, in rule order."""
-    outs = [
-        F.when(x.endswith(old), F.concat(x.substr(F.lit(1), F.length(x) - len(old)), F.lit(new)))
-        for old, new in VERB_RULES
-    ]
-    return F.filter(F.array(*outs), lambda y: y.isNotNull())
+def _sql_str(s: str) -> str:
+    """A Spark SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _apply_rules(forms: Column) -> Column:
-    return F.array_distinct(F.flatten(F.transform(forms, _rule_results)))
+class _Names:
+    """Fresh lambda-variable names for nested SQL lambdas."""
 
+    def __init__(self) -> None:
+        self.n = 0
 
-def _shortest(forms: Column) -> Column:
-    """Shortest string of an array, the earliest on a tie; null for an empty array."""
-    return F.aggregate(
-        forms,
-        F.lit(None).cast("string"),
-        lambda best, x: F.when(best.isNull() | (F.length(x) < F.length(best)), x).otherwise(best),
-    )
+    def __call__(self, stem: str) -> str:
+        self.n += 1
+        return f"{stem}{self.n}"
 
 
-def lemmatize_tokens(tokens: Column, verbs: list[str], exceptions: dict[str, list[str]]) -> Column:
-    """Replace each token by its verb base form; unknown words pass through.
+def lemmatize_sql(column: str, verbs: list[str], exceptions: dict[str, list[str]]) -> str:
+    """SQL for the verb lemmatiser over the array<string> column ``column``.
 
-    ``verbs`` are the known base forms, ``exceptions`` map an irregular form to its
-    lemmas in order.  For an exception form the candidates are the word and its
-    lemmas; otherwise the word and its suffix-rule results, with the rules applied
-    again to the previous results until a known form appears or none are left.  The
-    shortest known candidate wins, the earliest on a tie.  Membership tests compile
-    to hash-set lookups, so the cost per token does not grow with the lexicon.
+    Known verbs are ``verbs``; ``exceptions`` map an irregular form to its lemmas
+    in order.  For an exception form the candidates are the word and its lemmas;
+    otherwise the word and its suffix-rule results, with the rules applied again
+    to the previous results until a known form appears or none are left.  The
+    shortest known candidate wins, the earliest on a tie; with none the word is
+    kept.  Membership tests compile to hash-set lookups (``INSET``), so the cost
+    per token does not grow with the word lists.  The whole expression is one SQL
+    text, parsed once, whatever the size of the lists.
     """
+    fresh = _Names()
     verb_list = sorted(set(verbs))
     forms = sorted(exceptions)
+    verbs_in = "(" + ", ".join(_sql_str(v) for v in verb_list) + ")"
+
+    def known(arr: str) -> str:
+        y = fresh("y")
+        return f"filter({arr}, {y} -> {y} IN {verbs_in})" if verb_list else f"filter({arr}, {y} -> false)"
+
+    def rules(x: str) -> str:
+        parts = [
+            f"CASE WHEN endswith({x}, {_sql_str(old)}) THEN concat(substring({x}, 1, length({x}) - {len(old)}), {_sql_str(new)}) END"
+            for old, new in VERB_RULES
+        ]
+        y = fresh("y")
+        return f"filter(array({', '.join(parts)}), {y} -> {y} IS NOT NULL)"
+
+    def apply_rules(arr: str) -> str:
+        z = fresh("z")
+        return f"array_distinct(flatten(transform({arr}, {z} -> {rules(z)})))"
+
+    def shortest(arr: str) -> str:
+        b, x = fresh("b"), fresh("x")
+        return (
+            f"aggregate({arr}, CAST(NULL AS STRING), ({b}, {x}) -> "
+            f"CASE WHEN {b} IS NULL OR length({x}) < length({b}) THEN {x} ELSE {b} END)"
+        )
 
-    def known(arr: Column) -> Column:
-        return F.filter(arr, lambda y: y.isin(verb_list))
-
+    w, f, acc, i = fresh("w"), fresh("f"), fresh("acc"), fresh("i")
+    round1 = shortest(known(f"concat(array({w}), {f})"))
+    deeper = (
+        f"aggregate(sequence(1, greatest(length({w}), 1)), named_struct('f', {f}, 'r', CAST(NULL AS STRING)), "
+        f"({acc}, {i}) -> CASE WHEN {acc}.r IS NOT NULL OR size({acc}.f) = 0 THEN {acc} "
+        f"ELSE named_struct('f', {apply_rules(acc + '.f')}, 'r', {shortest(known(apply_rules(acc + '.f')))}) END, "
+        f"{acc} -> {acc}.r)"
+    )
+    regular = f"CASE WHEN {round1} IS NOT NULL THEN {round1} WHEN size({f}) = 0 THEN {w} ELSE coalesce({deeper}, {w}) END"
+    # Bind the rule results once: element_at(transform(array(x), f -> ...), 1).
+    by_rules = f"element_at(transform(array({rules(w)}), {f} -> {regular}), 1)"
+    # Only words ending in s, ed or ing have rule results; any other word that is
+    # not an irregular form is returned as it is without further work.
+    body = f"CASE WHEN endswith({w}, 's') OR endswith({w}, 'ed') OR endswith({w}, 'ing') THEN {by_rules} ELSE {w} END"
     if forms:
-        exc_map = F.create_map(
-            *[item for f in forms for item in (F.lit(f), F.array(*[F.lit(v) for v in exceptions[f]]))]
-        )
-    else:
-        exc_map = None
-
-    def regular(w: Column, first: Column) -> Column:
-        round1 = _shortest(known(F.concat(F.array(w), first)))
-        # Further rounds, only for words whose first round found nothing.  Every rule
-        # shortens a word, so length(w) rounds always suffice.
-        state0 = F.struct(first.alias("f"), F.lit(None).cast("string").alias("r"))
-        deeper = F.aggregate(
-            F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-            state0,
-            lambda acc, _i: F.when(acc["r"].isNotNull() | (F.size(acc["f"]) == 0), acc).otherwise(
-                F.struct(
-                    _apply_rules(acc["f"]).alias("f"),
-                    _shortest(known(_apply_rules(acc["f"]))).alias("r"),
-                )
-            ),
-            lambda acc: acc["r"],
+        pairs = ", ".join(
+            f"{_sql_str(k)}, array({', '.join(_sql_str(v) for v in exceptions[k])})" for k in forms
         )
-        return F.when(round1.isNotNull(), round1).when(F.size(first) == 0, w).otherwise(F.coalesce(deeper, w))
+        forms_in = "(" + ", ".join(_sql_str(k) for k in forms) + ")"
+        from_exc = f"coalesce({shortest(known(f'concat(array({w}), element_at(map({pairs}), {w}))'))}, {w})"
+        body = f"CASE WHEN {w} IN {forms_in} THEN {from_exc} ELSE {body} END"
+    return f"transform(`{column}`, {w} -> {body})"
 
-    def one(w: Column) -> Column:
-        # Bind the rule results once: element_at(transform(array(x), f), 1) = f(x).
-        by_rules = F.element_at(F.transform(F.array(_rule_results(w)), lambda first: regular(w, first)), 1)
-        # Only words ending in s, ed or ing have rule results; any other word that is
-        # not an irregular form is returned as it is without further work.
-        suffixed = w.endswith("s") | w.endswith("ed") | w.endswith("ing")
-        out = F.when(suffixed, by_rules).otherwise(w)
-        if exc_map is None:
-            return out
-        from_exc = F.coalesce(_shortest(known(F.concat(F.array(w), F.element_at(exc_map, w)))), w)
-        return F.when(w.isin(forms), from_exc).otherwise(out)
 
-    return F.transform(tokens, one)
+def lemmatize_tokens(column: str, verbs: list[str], exceptions: dict[str, list[str]]) -> Column:
+    """Replace each token of the array column named ``column`` by its verb base form."""
+    return F.expr(lemmatize_sql(column, verbs, exceptions))
 
 
-def remove_stop_words(tokens: Column, words: list[str]) -> Column:
-    """Drop stop words, keeping order and repeats of the rest (exact comparison)."""
+def remove_stop_words(column: str, words: list[str]) -> Column:
+    """Drop stop words from the array column named ``column``, keeping order and repeats."""
     stop = sorted(set(words))
     if not stop:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(stop))
+        return F.col(column)
+    return F.expr(f"filter(`{column}`, s -> NOT s IN ({', '.join(_sql_str(x) for x in stop)}))")
 
 
 def join_tokens(tokens: Column) -> Column:

@@ -1,4 +1,10 @@
-"""Text normalisation over DataFrames: the chain shared by training and scoring."""
+"""Text normalisation over DataFrames: the chain shared by training and scoring.
+
+The chain is lower_trim -> tokenize -> drop punctuation tokens -> lemmatize ->
+drop stop words -> join with single spaces.  It is staged as columns so that the
+lemmatiser and stop-word filter, which are large expressions over fixed word
+lists, are parsed once as SQL and applied to a named token column.
+"""
 
 from __future__ import annotations
 
@@ -12,30 +18,32 @@ from ..sources.lexicon import Lexicon
 TITLE_FILL = "nan"
 
 
-def normalized_tokens(c: Column, lex: Lexicon) -> Column:
-    """lower_trim -> tokenize -> drop punctuation tokens -> lemmatize -> drop stop words."""
-    tokens = tx.drop_punct_tokens(tx.tokenize_clean(tx.lower_trim(c)))
-    return tx.remove_stop_words(tx.lemmatize_tokens(tokens, list(lex.verbs), lex.exceptions), list(lex.stop_words))
+def with_tokens(df: DataFrame, text: Column, name: str, lex: Lexicon) -> DataFrame:
+    """Add column ``name``: the normalised token list of ``text``."""
+    tmp = f"__{name}_raw"
+    df = df.withColumn(tmp, tx.drop_punct_tokens(tx.tokenize_clean(tx.lower_trim(text))))
+    df = df.withColumn(tmp, tx.lemmatize_tokens(tmp, list(lex.verbs), lex.exceptions))
+    return df.withColumn(name, tx.remove_stop_words(tmp, list(lex.stop_words))).drop(tmp)
 
 
-def normalize(c: Column, lex: Lexicon) -> Column:
-    """Space-joined normalised tokens of one text column."""
-    return tx.join_tokens(normalized_tokens(c, lex))
+def with_normalized(df: DataFrame, text: Column, name: str, lex: Lexicon) -> DataFrame:
+    """Add column ``name``: the space-joined normalised tokens of ``text``."""
+    tmp = f"__{name}_tokens"
+    return with_tokens(df, text, tmp, lex).withColumn(name, tx.join_tokens(F.col(tmp))).drop(tmp)
 
 
-def normalize_title(c: Column, lex: Lexicon, fill: str = TITLE_FILL) -> Column:
-    return normalize(F.coalesce(c.cast("string"), F.lit(fill)), lex)
+def title_text(c: Column, fill: str = TITLE_FILL) -> Column:
+    return F.coalesce(c.cast("string"), F.lit(fill))
 
 
-def normalize_body(c: Column, lex: Lexicon) -> Column:
-    return normalize(F.coalesce(c, F.lit("")), lex)
+def body_text(c: Column) -> Column:
+    return F.coalesce(c, F.lit(""))
 
 
 def normalize_text(df: DataFrame, lex: Lexicon, fill: str = TITLE_FILL) -> DataFrame:
     """Add ``title_norm`` and ``body_norm`` to snapshot rows."""
-    return df.withColumn("title_norm", normalize_title(F.col("title"), lex, fill)).withColumn(
-        "body_norm", normalize_body(F.col("body"), lex)
-    )
+    df = with_normalized(df, title_text(F.col("title"), fill), "title_norm", lex)
+    return with_normalized(df, body_text(F.col("body")), "body_norm", lex)
 
 
 def combined_text(title_norm: Column, body_norm: Column) -> Column:
@@ -43,7 +51,12 @@ def combined_text(title_norm: Column, body_norm: Column) -> Column:
     return F.concat(title_norm, F.lit(" "), body_norm)
 
 
+def with_combined_text(df: DataFrame, lex: Lexicon, name: str = "combined_text", fill: str = TITLE_FILL) -> DataFrame:
+    """Add ``name``: normalised title, one space, normalised body."""
+    df = normalize_text(df, lex, fill)
+    return df.withColumn(name, combined_text(F.col("title_norm"), F.col("body_norm"))).drop("title_norm", "body_norm")
+
+
 def combine_text(df: DataFrame, lex: Lexicon, fill: str = TITLE_FILL) -> DataFrame:
     """Training rows: (question_id, tags, combined_text) from labelled snapshot rows."""
-    text = combined_text(normalize_title(F.col("title"), lex, fill), normalize_body(F.col("body"), lex))
-    return df.select("question_id", "tags", text.alias("combined_text"))
+    return with_combined_text(df, lex, "combined_text", fill).select("question_id", "tags", "combined_text")

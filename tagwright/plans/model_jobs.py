@@ -261,14 +261,12 @@ def tag_untagged_questions(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     model = ws.trained()
     lex = ws.lexicon()
-    from ..operators.text import combined_text, normalize_body, normalize_title
+    from ..operators.text import with_combined_text
 
     snap = ws.snapshot()
     top = ws.top_list()
     untagged = snap.where(F.size(tf.keep_tags(tf.split_tags(F.col("tags")), top)) == 0)
-    text = untagged.select(
-        "question_id", combined_text(normalize_title(F.col("title"), lex), normalize_body(F.col("body"), lex)).alias("text")
-    )
+    text = with_combined_text(untagged, lex, "text").select("question_id", "text")
     vec = pl.text_vectors(text, "text", model, "question_id", spark)
     return pl.score_vectors(vec, model).select("question_id", "tags")
 

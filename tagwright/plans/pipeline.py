@@ -24,7 +24,7 @@ from ..operators import features as fe
 from ..operators import model as mo
 from ..operators import select as se
 from ..operators import tags as tg
-from ..operators.text import combine_text, normalize_body, normalized_tokens
+from ..operators.text import combine_text, with_normalized
 from ..session import checkpoint, collect_bounded
 from ..sources import bundle, table_path
 from ..sources.lexicon import Lexicon, load_lexicon
@@ -227,15 +227,15 @@ def normalized_request_text(df: DataFrame, lex: Lexicon, clean_markup: bool = Tr
     """Add ``norm_text``: cleaned and normalised question text (the snapshot body chain)."""
     q = F.col("question")
     if clean_markup:
-        q = tx.clean_markup_text(q)
-        return df.withColumn("norm_text", normalize_body(q, lex))
+        return with_normalized(df, tx.clean_markup_text(q), "norm_text", lex)
     # The service path without cleaning: raw tokenizer, re-tokenised after each step.
-    tokens = tx.drop_punct_tokens(tx.tokenize_raw(tx.lower_trim(q)))
-    tokens = tx.tokenize_raw(tx.join_tokens(tokens))
-    tokens = tx.lemmatize_tokens(tokens, list(lex.verbs), lex.exceptions)
-    tokens = tx.tokenize_raw(tx.join_tokens(tokens))
-    tokens = tx.remove_stop_words(tokens, list(lex.stop_words))
-    return df.withColumn("norm_text", tx.join_tokens(tokens))
+    t = "__request_tokens"
+    df = df.withColumn(t, tx.drop_punct_tokens(tx.tokenize_raw(tx.lower_trim(q))))
+    df = df.withColumn(t, tx.tokenize_raw(tx.join_tokens(F.col(t))))
+    df = df.withColumn(t, tx.lemmatize_tokens(t, list(lex.verbs), lex.exceptions))
+    df = df.withColumn(t, tx.tokenize_raw(tx.join_tokens(F.col(t))))
+    df = df.withColumn(t, tx.remove_stop_words(t, list(lex.stop_words)))
+    return df.withColumn("norm_text", tx.join_tokens(F.col(t))).drop(t)
 
 
 def predict_questions(

@@ -19,7 +19,7 @@ from ..operators import features as fe
 from ..operators import model as mo
 from ..operators import select as se
 from ..operators import tags as tg
-from ..operators.text import normalize_body, normalize_title, normalized_tokens
+from ..operators import text as nt
 from ..sources import bundle, table_path
 from ..sources.schemas import SNAPSHOT_COLUMNS
 from ..sources.snapshot import read_snapshot, write_snapshot
@@ -159,21 +159,19 @@ def lemmatize_verbs(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     lex = ws.lexicon()
     d = _dropped_tokens(ws.snapshot())
-    return d.select("question_id", tx.lemmatize_tokens(F.col("tokens"), list(lex.verbs), lex.exceptions).alias("tokens"))
+    return d.select("question_id", tx.lemmatize_tokens("tokens", list(lex.verbs), lex.exceptions).alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     snap = ws.snapshot()
-    return snap.select("question_id", normalized_tokens(F.col("body"), ws.lexicon()).alias("tokens"))
+    return nt.with_tokens(snap, nt.body_text(F.col("body")), "tokens", ws.lexicon()).select("question_id", "tokens")
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     lex = ws.lexicon()
-    return ws.snapshot().select(
-        "question_id", normalize_title(F.col("title"), lex).alias("title_norm"), normalize_body(F.col("body"), lex).alias("body_norm")
-    )
+    return nt.normalize_text(ws.snapshot(), lex).select("question_id", "title_norm", "body_norm")
 
 
 def combine_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,8 +336,7 @@ def exact_duplicate_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot questions whose normalised title and body are identical."""
     ws = workspace(spark, folder)
     lex = ws.lexicon()
-    text = F.concat(normalize_title(F.col("title"), lex), F.lit(" "), normalize_body(F.col("body"), lex))
-    keyed = ws.snapshot().select("question_id", F.sha2(text, 256).alias("h"))
+    keyed = nt.with_combined_text(ws.snapshot(), lex, "text").select("question_id", F.sha2("text", 256).alias("h"))
     # Pre-aggregate per text, then join the (possibly very large) groups back; a hot
     # text is split across tasks by adaptive skew-join handling.
     groups = keyed.groupBy("h").agg(F.min("question_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))

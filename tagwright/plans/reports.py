@@ -193,15 +193,14 @@ def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001) -
     Counts come from one aggregation with map-side partial counting, so each
     reported count is exact (zero error, within any error bound).
     """
-    from ..operators.text import normalized_tokens
+    from ..operators.text import body_text, title_text, with_tokens
     from ..session import checkpoint
 
     ws = workspace(spark, folder)
     lex = ws.lexicon()
     snap = ws.snapshot()
-    title = normalized_tokens(F.coalesce(F.col("title").cast("string"), F.lit("nan")), lex)
-    body = normalized_tokens(F.coalesce(F.col("body"), F.lit("")), lex)
-    tokens = snap.select(F.explode(F.concat(title, body)).alias("token"))
+    staged = with_tokens(with_tokens(snap, title_text(F.col("title")), "tt", lex), body_text(F.col("body")), "bt", lex)
+    tokens = staged.select(F.explode(F.concat("tt", "bt")).alias("token"))
     counts = checkpoint(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_est")))
     total = counts.agg(F.sum("n_est")).first()[0] or 0
     heavy = counts.where(F.col("n_est") >= F.lit(support * total))

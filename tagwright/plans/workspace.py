@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import select as se
-from ..session import prepare, work_root
+from ..session import prepare, spread, work_root
+from ..sources.snapshot import read_snapshot
 from ..sources import bundle
 from . import pipeline as pl
 
@@ -42,7 +44,7 @@ class Workspace:
         return pl.scan_questions(self.spark, self.folder)
 
     def requests(self) -> DataFrame:
-        return pl.scan_requests(self.spark, self.folder)
+        return spread(pl.scan_requests(self.spark, self.folder), "request_id")
 
     def lexicon(self):
         return self._get("lexicon", lambda: pl.lexicon(self.spark, self.folder))
@@ -52,8 +54,21 @@ class Workspace:
         return se.current_versions(self.questions())
 
     def snapshot(self, params: pl.Params | None = None) -> DataFrame:
+        """The cleaned snapshot, extracted once per parameter set and read back.
+
+        Downstream jobs read the written table (as training does in production)
+        instead of repeating the extract and its markup cleaning.
+        """
         p = params or self.params
-        return pl.snapshot_frame(self.questions(), p)
+
+        def make():
+            key = f"as_of={pl.se.as_date(p.as_of).isoformat()}-days={p.days}-a={p.answers_above}-s={p.score_above}"
+            path = os.path.join(self.root, "snapshots", key, new_id())
+            pl.extract_snapshot(self.spark, self.folder, path, p)
+            return path
+
+        path = self._get(("snapshot", p.as_of, p.days, p.answers_above, p.score_above), make)
+        return spread(read_snapshot(self.spark, path), "question_id")
 
     def top(self, params: pl.Params | None = None) -> DataFrame:
         return pl.top_tag_frame(self.snapshot(params), (params or self.params).k)
@@ -111,6 +126,10 @@ class Workspace:
         return pl.parse_requests(self.requests())
 
 
+def new_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def _slug(folder: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(folder)).strip("_")[-80:]
 

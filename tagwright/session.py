@@ -99,3 +99,17 @@ def prepare(spark: SparkSession) -> None:
                         z.write(full, os.path.relpath(full, base))
         sc.addPyFile(target)
     sc._tagwright_shipped = True
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scanned table on ``key`` when it arrives in fewer splits than cores.
+
+    Text normalisation is CPU-heavy per row; a small table stored in one or two
+    files would otherwise run it on one or two cores.  Large inputs already have
+    many splits and are returned unchanged (no extra shuffle).  Call it on scans,
+    where counting partitions is only planning.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, key)
+    return df

@@ -55,10 +55,10 @@ def test_lemmatize_and_stop_words_cases(spark):
     verbs = ["be", "run", "use", "try", "see", "saw", "list"]
     exc = {"was": ["be"], "running": ["run"], "saw": ["see"]}
     df = spark.createDataFrame([("was running using tries saw pandas".split(),)], "t array<string>")
-    got = df.select(tx.lemmatize_tokens(F.col("t"), verbs, exc)).first()[0]
+    got = df.select(tx.lemmatize_tokens("t", verbs, exc)).first()[0]
     assert got == ["be", "run", "use", "try", "saw", "pandas"]
     df = spark.createDataFrame([("the list would list re".split(),)], "t array<string>")
-    assert df.select(tx.remove_stop_words(F.col("t"), ["the", "re"])).first()[0] == ["list", "would", "list"]
+    assert df.select(tx.remove_stop_words("t", ["the", "re"])).first()[0] == ["list", "would", "list"]
 
 
 def test_lemmatize_repeated_rules(spark):
@@ -66,7 +66,7 @@ def test_lemmatize_repeated_rules(spark):
     verbs = ["foo", "make"]
     words = ["fooss", "making", "foo", "sss", "s", ""]
     df = spark.createDataFrame([(words,)], "t array<string>")
-    got = df.select(tx.lemmatize_tokens(F.col("t"), verbs, {})).first()[0]
+    got = df.select(tx.lemmatize_tokens("t", verbs, {})).first()[0]
     assert got == [ref.lemma(w, set(verbs), {}) for w in words] == ["foo", "make", "foo", "sss", "s", ""]
 
 
