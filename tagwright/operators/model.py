@@ -117,8 +117,36 @@ def predicted_tags(margins: F.Column, classes: list[str]) -> F.Column:
 # ------------------------------------------------------------------ training
 
 
+def pack_rows(train: DataFrame, n_classes: int) -> DataFrame:
+    """Pack each Arrow batch of (idx, val, labels) rows into one compact CSR block.
+
+    Gradient passes then read raw numpy buffers instead of converting every row
+    again; the block table is what gets cached between passes.
+    """
+
+    def run(batches):
+        for batch in batches:
+            lengths = batch.column("idx").value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int32)
+            idx = batch.column("idx").flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+            val = batch.column("val").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            lab = batch.column("labels").flatten().to_numpy(zero_copy_only=False).astype(np.int8)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([len(lengths)], type=pa.int32()),
+                    pa.array([lengths.tobytes()], type=pa.binary()),
+                    pa.array([idx.tobytes()], type=pa.binary()),
+                    pa.array([val.tobytes()], type=pa.binary()),
+                    pa.array([lab.tobytes()], type=pa.binary()),
+                ],
+                names=["n", "lengths", "idx", "val", "labels"],
+            )
+
+    schema = "n int, lengths binary, idx binary, val binary, labels binary"
+    return train.select("idx", "val", "labels").mapInArrow(run, schema)
+
+
 def _partial_sums(
-    train: DataFrame, theta: np.ndarray, c_value: float, n_terms: int, n_classes: int, n_parts: int
+    blocks: DataFrame, theta: np.ndarray, c_value: float, n_terms: int, n_classes: int, n_parts: int
 ) -> np.ndarray:
     """Sum over all rows of [loss_c ; d loss / d W ; d loss / d b] at ``theta`` (one Spark job)."""
     coef = theta[:n_terms]
@@ -128,23 +156,27 @@ def _partial_sums(
     def run(batches):
         acc = np.zeros(width)
         for batch in batches:
-            rows, idx, val, n = _csr(batch.column("idx"), batch.column("val"))
-            lab = batch.column("labels")
-            y_all = lab.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, n_classes)
-            for lo in range(0, n, SCORE_CHUNK):
-                hi = min(n, lo + SCORE_CHUNK)
-                x = _dense(rows, idx, val, n, n_terms, lo, hi)
-                y = y_all[lo:hi]
-                m = x @ coef + b
-                s = 2.0 * y - 1.0
-                loss = np.logaddexp(0.0, -s * m).sum(axis=0)
-                r = c_value * (1.0 / (1.0 + np.exp(-m)) - y)
-                acc[:n_classes] += c_value * loss
-                acc[n_classes : n_classes + n_terms * n_classes] += (x.T @ r).ravel()
-                acc[n_classes + n_terms * n_classes :] += r.sum(axis=0)
+            for j in range(batch.num_rows):
+                n = batch.column("n")[j].as_py()
+                lengths = np.frombuffer(batch.column("lengths")[j].as_py(), dtype=np.int32)
+                idx = np.frombuffer(batch.column("idx")[j].as_py(), dtype=np.int32)
+                val = np.frombuffer(batch.column("val")[j].as_py(), dtype=np.float64)
+                y_all = np.frombuffer(batch.column("labels")[j].as_py(), dtype=np.int8).reshape(n, n_classes)
+                rows = np.repeat(np.arange(n), lengths)
+                for lo in range(0, n, SCORE_CHUNK):
+                    hi = min(n, lo + SCORE_CHUNK)
+                    x = _dense(rows, idx, val, n, n_terms, lo, hi)
+                    y = y_all[lo:hi].astype(np.float64)
+                    m = x @ coef + b
+                    s = 2.0 * y - 1.0
+                    loss = np.logaddexp(0.0, -s * m).sum(axis=0)
+                    r = c_value * (1.0 / (1.0 + np.exp(-m)) - y)
+                    acc[:n_classes] += c_value * loss
+                    acc[n_classes : n_classes + n_terms * n_classes] += (x.T @ r).ravel()
+                    acc[n_classes + n_terms * n_classes :] += r.sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array([acc.tobytes()], type=pa.binary())], names=["partial"])
 
-    partials = train.select("idx", "val", "labels").mapInArrow(run, "partial binary")
+    partials = blocks.mapInArrow(run, "partial binary")
     return sum_partials(partials, width, n_parts)
 
 
@@ -194,15 +226,24 @@ def fit_one_vs_rest(
     ).first()
     n = int(counts["n"])
     pos = np.array([int(counts[f"p{c}"] or 0) for c in range(k)])
-    n_parts = train.rdd.getNumPartitions()
+    # One block partition per core: every pass is then a single wave of tasks.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    blocks = pack_rows(train, k)
+    if train.rdd.getNumPartitions() > cores:
+        blocks = blocks.coalesce(cores)
+    blocks = blocks.persist()
+    n_parts = blocks.rdd.getNumPartitions()
 
     def data_terms(theta_full):
-        sums = _partial_sums(train, theta_full, c_value, n_terms, k, n_parts)
+        sums = _partial_sums(blocks, theta_full, c_value, n_terms, k, n_parts)
         f = sums[:k].copy()
         g = np.vstack([sums[k : k + n_terms * k].reshape(n_terms, k), sums[k + n_terms * k :].reshape(1, k)])
         return f, g
 
-    return solve_one_vs_rest(data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history)
+    try:
+        return solve_one_vs_rest(data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history)
+    finally:
+        blocks.unpersist()
 
 
 def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_iter: int = 1000, gtol: float = 1e-5, history: int = 20):

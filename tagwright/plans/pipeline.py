@@ -192,13 +192,7 @@ def train_model(
 ) -> mo.LinearModel:
     """Fit one logistic regression per class on the rows not held out."""
     train = labels_frame(feats.vectors.where(~F.col("held_out")), data.classes).select("idx", "val", "labels")
-    train = train.persist()
-    try:
-        coef, intercept, info = mo.fit_one_vs_rest(
-            train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter
-        )
-    finally:
-        train.unpersist()
+    coef, intercept, info = mo.fit_one_vs_rest(train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter)
     return mo.LinearModel(
         classes=list(data.classes),
         terms=list(feats.vocabulary.terms),
