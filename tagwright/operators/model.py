@@ -106,6 +106,64 @@ def score_margins(vectors: DataFrame, model: LinearModel, key: str = "question_i
     return vectors.select(key, "idx", "val").mapInArrow(run, out_schema)
 
 
+def known_terms_sql(text_col: str, terms: list[str]) -> str:
+    """SQL: the TF-IDF terms of ``text_col`` that belong to the vocabulary, in order."""
+    from ..functions.text import TERM, _sql_str
+
+    extract = f"regexp_extract_all(lower(`{text_col}`), {_sql_str(TERM)}, 0)"
+    if not terms:
+        return f"filter({extract}, t -> false)"
+    return f"filter({extract}, t -> t IN ({', '.join(_sql_str(t) for t in terms)}))"
+
+
+def score_texts(df: DataFrame, model: LinearModel, key: str, text_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(key, *carry, margins) for free text, with no join and no shuffle.
+
+    Vocabulary terms are picked out in the JVM (one hash-set lookup per term);
+    each Arrow batch then counts them, applies idf, scales every row to unit
+    length and multiplies by the coefficient matrix in numpy.  Equal to
+    building the sparse TF-IDF vectors and scoring them.
+    """
+    import pandas as pd
+
+    terms = list(model.terms)
+    idf = np.asarray(model.idf, dtype=np.float64)
+    coef = model.coef
+    b = model.intercept
+    n_terms = len(terms)
+    cols = [key, *carry]
+    staged = df.select(*cols, F.expr(known_terms_sql(text_col, terms)).alias("__known"))
+    fields = [df.schema[c] for c in cols] + [T.StructField("margins", T.ArrayType(T.DoubleType()))]
+
+    def run(batches):
+        index = pd.Index(terms)
+        for batch in batches:
+            known = batch.column("__known")
+            n = batch.num_rows
+            lengths = known.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = known.flatten().to_numpy(zero_copy_only=False)
+            where = index.get_indexer(flat) if len(flat) else np.zeros(0, dtype=np.int64)
+            rows = np.repeat(np.arange(n), lengths)
+            parts = []
+            for lo in range(0, n, SCORE_CHUNK):
+                hi = min(n, lo + SCORE_CHUNK)
+                sel = (rows >= lo) & (rows < hi)
+                x = np.zeros((hi - lo, n_terms))
+                np.add.at(x, (rows[sel] - lo, where[sel]), 1.0)
+                x *= idf
+                norm = np.sqrt((x * x).sum(axis=1, keepdims=True))
+                x = np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
+                with np.errstate(invalid="ignore"):
+                    parts.append((x @ coef if n_terms else np.zeros((hi - lo, len(b)))) + b)
+            m = np.vstack(parts) if parts else np.zeros((0, len(b)))
+            margins = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, (n + 1) * len(b), len(b), dtype=np.int32)), pa.array(m.ravel(), type=pa.float64())
+            )
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in cols] + [margins], names=cols + ["margins"])
+
+    return staged.mapInArrow(run, T.StructType(fields))
+
+
 def predicted_tags(margins: F.Column, classes: list[str]) -> F.Column:
     """Classes whose margin is strictly positive, in class order."""
     if not classes:

@@ -36,19 +36,33 @@ def project_questions(df: DataFrame) -> DataFrame:
     return df.select(*SNAPSHOT_COLUMNS)
 
 
-def current_versions(df: DataFrame) -> DataFrame:
+def current_versions(df: DataFrame, columns: list[str] | None = None, with_versions: bool = True) -> DataFrame:
     """One row per question_id: its row with the greatest last_activity_date.
 
     Re-deliveries are identical rows and collapse; ``n_versions`` counts the
-    distinct last_activity_date values of the id.  One shuffle on question_id,
-    with map-side partial aggregation.
+    distinct last_activity_date values of the id.  Pass ``columns`` to carry only
+    the columns a job needs: the newest row is chosen before the shuffle's
+    reduce side, so every carried column crosses the network once.  With
+    ``n_versions`` the rows are hash-partitioned on question_id once and both
+    aggregations run inside that partitioning (one shuffle); without it the
+    newest row is chosen with map-side partial aggregation.
     """
-    cols = [f.name for f in QUESTION_POSTS.fields if f.name != "question_id"]
-    latest = F.max_by(F.struct(*cols), "last_activity_date")
-    out = df.groupBy("question_id").agg(
-        latest.alias("r"), F.count_distinct("last_activity_date").cast("int").alias("n_versions")
-    )
-    return out.select("question_id", *[F.col("r")[c].alias(c) for c in cols], "n_versions")
+    all_cols = [f.name for f in QUESTION_POSTS.fields if f.name != "question_id"]
+    cols = [c for c in (columns or all_cols) if c != "question_id"]
+    carry = cols if "last_activity_date" in cols else cols + ["last_activity_date"]
+    src = df.select("question_id", *carry)
+    latest = F.max_by(F.struct(*carry), "last_activity_date")
+    if with_versions:
+        versions = (
+            src.repartition("question_id")
+            .groupBy("question_id", "last_activity_date")
+            .agg(F.first(F.struct(*carry)).alias("r"))
+            .groupBy("question_id")
+            .agg(F.max_by("r", "last_activity_date").alias("r"), F.count(F.lit(1)).cast("int").alias("n_versions"))
+        )
+        return versions.select("question_id", *[F.col("r")[c].alias(c) for c in cols], "n_versions")
+    out = src.groupBy("question_id").agg(latest.alias("r"))
+    return out.select("question_id", *[F.col("r")[c].alias(c) for c in cols])
 
 
 def filter_quality(df: DataFrame, answers_above: int = 0, score_above: int = 3) -> DataFrame:

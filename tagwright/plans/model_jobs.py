@@ -267,8 +267,8 @@ def tag_untagged_questions(spark: SparkSession, folder: str) -> DataFrame:
     top = ws.top_list()
     untagged = snap.where(F.size(tf.keep_tags(tf.split_tags(F.col("tags")), top)) == 0)
     text = with_combined_text(untagged, lex, "text").select("question_id", "text")
-    vec = pl.text_vectors(text, "text", model, "question_id", spark)
-    return pl.score_vectors(vec, model).select("question_id", "tags")
+    scored = mo.score_texts(text, model, "question_id", "text")
+    return scored.select("question_id", mo.predicted_tags(F.col("margins"), model.classes).alias("tags"))
 
 
 def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:

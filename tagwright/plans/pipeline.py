@@ -71,7 +71,9 @@ def passing_current_rows(questions: DataFrame, p: Params = Params()) -> DataFram
     the shuffle.  A passing row is kept only if it is its question's newest
     version (a newer failing version removes the question).
     """
-    latest = questions.groupBy("question_id").agg(F.max("last_activity_date").alias("_latest"))
+    latest = questions.select("question_id", "last_activity_date").groupBy("question_id").agg(
+        F.max("last_activity_date").alias("_latest")
+    )
     passing = se.select_snapshot_rows(questions, p.as_of, p.days, p.answers_above, p.score_above)
     joined = passing.join(latest, "question_id").where(F.col("last_activity_date") >= F.col("_latest"))
     return joined.drop("_latest").dropDuplicates(["question_id"])
@@ -235,11 +237,16 @@ def normalized_request_text(df: DataFrame, lex: Lexicon, clean_markup: bool = Tr
 def predict_questions(
     spark: SparkSession, df: DataFrame, model: mo.LinearModel, lex: Lexicon, key: str, clean_markup: bool = True
 ) -> DataFrame:
-    """Tag a (key, question) frame; rows with a null question get null tags."""
-    valid = df.where(F.col("question").isNotNull())
-    normed = normalized_request_text(valid.select(key, "question"), lex, clean_markup)
-    scored = score_vectors(text_vectors(normed, "norm_text", model, key, spark), model, key)
-    return df.select(key).join(scored.select(key, "tags", "margins"), key, "left")
+    """Tag a (key, question) frame row by row: (key, tags, margins); a null question gets null tags.
+
+    Normalising, weighting and scoring are all per row, so the frame keeps its
+    partitioning and nothing is shuffled.
+    """
+    normed = normalized_request_text(df.select(key, "question"), lex, clean_markup)
+    normed = normed.withColumn("__ok", F.col("question").isNotNull())
+    scored = mo.score_texts(normed, model, key, "norm_text", carry=("__ok",))
+    tags = F.when(F.col("__ok"), mo.predicted_tags(F.col("margins"), model.classes))
+    return scored.select(key, tags.alias("tags"), F.when(F.col("__ok"), F.col("margins")).alias("margins"))
 
 
 # ------------------------------------------------------------------ requests

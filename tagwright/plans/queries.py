@@ -42,12 +42,12 @@ def current_question_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("answer_count", "score")
     return se.filter_quality(cur).select("question_id", "answer_count", "score")
 
 
 def filter_recent(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("creation_date")
     return se.filter_recent(cur).select("question_id", "creation_date")
 
 
@@ -86,7 +86,7 @@ def snapshot_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     p = ws.params
     raw = pl.scan_questions(spark, folder).count()
-    cur = ws.current()
+    cur = ws.current("answer_count", "score", "creation_date")
     quality = F.col("answer_count") > p.answers_above
     quality = quality & (F.col("score") > p.score_above)
     recent = F.col("creation_date") >= F.lit(se.recency_cut(p.as_of, p.days))
@@ -114,7 +114,7 @@ def snapshot_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("body", "title")
     return cur.select(
         "question_id", tx.html_to_text(F.col("body")).alias("body_text"), tx.html_to_text(F.col("title")).alias("title_text")
     )
@@ -127,7 +127,7 @@ def html_to_text_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_punctuation(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("title")
     return cur.select("question_id", tx.delete_punctuation(F.col("title")).alias("title_clean"))
 
 
@@ -219,11 +219,11 @@ def decode_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return tg.tag_cooccurrence(workspace(spark, folder).current())
+    return tg.tag_cooccurrence(workspace(spark, folder).current("tags").persist())
 
 
 def tag_hygiene_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return tg.tag_hygiene_audit(workspace(spark, folder).current())
+    return tg.tag_hygiene_audit(workspace(spark, folder).current("tags"))
 
 
 def tags_per_question_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _question_tags(current: DataFrame, *extra: str) -> DataFrame:
 
 
 def tag_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("tags", "creation_date")
     qt = _question_tags(cur, "creation_date")
     return qt.groupBy(_month("creation_date").alias("month"), "tag").agg(F.count(F.lit(1)).alias("n_questions"))
 
@@ -56,7 +56,7 @@ def _kept_ids(ws) -> DataFrame:
 
 def answered_rate_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
-    cur = ws.current().join(_kept_ids(ws), "question_id", "left")
+    cur = ws.current("tags", "answer_count", "score").join(_kept_ids(ws), "question_id", "left")
     qt = _question_tags(cur, "answer_count", "score", "kept")
     agg = qt.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_questions"),
@@ -71,7 +71,7 @@ def answered_rate_by_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_askers(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
-    cur = ws.current().join(_kept_ids(ws), "question_id", "left")
+    cur = ws.current("owner_user_id", "answer_count").join(_kept_ids(ws), "question_id", "left")
     total = cur.count()
     per = cur.where(F.col("owner_user_id").isNotNull()).groupBy("owner_user_id").agg(
         F.count(F.lit(1)).alias("n_questions"),
@@ -96,7 +96,7 @@ def owner_top_tags(spark: SparkSession, folder: str) -> DataFrame:
     Counts are pre-aggregated per (owner, tag) before the per-owner ranking, so a
     very active asker contributes one row per distinct tag, not per question.
     """
-    cur = workspace(spark, folder).current().where(F.col("owner_user_id").isNotNull())
+    cur = workspace(spark, folder).current("owner_user_id", "tags").where(F.col("owner_user_id").isNotNull())
     qt = _question_tags(cur, "owner_user_id")
     n = qt.groupBy("owner_user_id", "tag").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("owner_user_id").orderBy(F.desc("n"), F.asc("tag"))
@@ -129,7 +129,7 @@ def predicted_tag_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def _top_tag_scores(ws) -> DataFrame:
     top = ws.top_list()
-    cur = ws.current().where(F.col("score").isNotNull())
+    cur = ws.current("score", "tags").where(F.col("score").isNotNull())
     return cur.select("score", F.explode(tf.keep_tags(tf.distinct_tags(F.col("tags")), top)).alias("tag"))
 
 
@@ -158,7 +158,7 @@ def approx_score_quantiles_by_tag(spark: SparkSession, folder: str) -> DataFrame
 def recency_window_sizes(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     p = ws.params
-    cur = ws.current()
+    cur = ws.current("answer_count", "score", "creation_date")
     quality = (F.col("answer_count") > p.answers_above) & (F.col("score") > p.score_above)
     aggs = []
     windows = (30, 90, 180, 365, 600, 1000)
@@ -171,7 +171,7 @@ def recency_window_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("tags", "creation_date")
     first = _question_tags(cur, "creation_date").groupBy("tag").agg(_month(F.min("creation_date")).alias("month"))
     per = first.groupBy("month").agg(F.count(F.lit(1)).alias("n_new"))
     # One row per month: the running total is a window over a few dozen rows.
@@ -181,7 +181,7 @@ def new_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tags per month from HyperLogLog sketches (exact while a sketch is in list mode)."""
-    cur = workspace(spark, folder).current()
+    cur = workspace(spark, folder).current("tags", "creation_date")
     qt = cur.select(_month("creation_date").alias("month"), F.explode(tf.split_tags(F.col("tags"))).alias("tag"))
     agg = qt.groupBy("month").agg(F.hll_sketch_agg("tag", 14).alias("sk"))
     return agg.select("month", F.hll_sketch_estimate("sk").cast("long").alias("n_tags_est"))

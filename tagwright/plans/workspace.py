@@ -50,7 +50,10 @@ class Workspace:
         return self._get("lexicon", lambda: pl.lexicon(self.spark, self.folder))
 
     # -- selection
-    def current(self) -> DataFrame:
+    def current(self, *columns: str) -> DataFrame:
+        """Current versions; with ``columns``, only those are carried (and no n_versions)."""
+        if columns:
+            return se.current_versions(self.questions(), list(columns), with_versions=False)
         return se.current_versions(self.questions())
 
     def snapshot(self, params: pl.Params | None = None) -> DataFrame:

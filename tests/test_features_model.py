@@ -131,3 +131,13 @@ def test_margins_cover_every_row_and_class(spark, sf001):
         if r["predicted"]:
             by_q.setdefault(r["question_id"], []).append(r["tag"])
     assert all(sorted(by_q.get(k, [])) == v for k, v in pred.items())
+
+
+def test_text_scoring_equals_vector_scoring(spark, sf001):
+    ws = workspace(spark, sf001)
+    model = ws.fixed_model()
+    by_vec = {r["question_id"]: r["margins"] for r in mo.score_margins(ws.features().vectors, model).collect()}
+    by_text = {r["question_id"]: r["margins"] for r in mo.score_texts(ws.training().rows, model, "question_id", "combined_text").collect()}
+    assert by_vec.keys() == by_text.keys()
+    for k, v in by_vec.items():
+        assert np.allclose(v, by_text[k], atol=1e-9)
