@@ -207,3 +207,24 @@ def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001) -
     # The heavy set has at most 1 / support rows, so a global rank is cheap.
     w = Window.orderBy(F.desc("n_est"), F.asc("token"))
     return heavy.select("token", "n_est", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def request_latency_by_client_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and UTC day of arrival: how long requests took to arrive.
+
+    One row per client and day with at least one request that has a send time
+    (re-deliveries count once).  lag is received_at - sent_at in seconds; p50
+    and p95 are nearest-rank percentiles (the value at position ceil(q * n) of
+    the sorted lags); n_late counts lags above one hour.  A client whose p95
+    drifts upward has a clock or network problem before its requests start to be
+    dropped as late.
+    """
+    req = workspace(spark, folder).requests().dropDuplicates(["request_id"]).where(F.col("sent_at").isNotNull())
+    lag = F.col("received_at").cast("double") - F.col("sent_at").cast("double")
+    rows = req.select("client_id", F.to_date("received_at").alias("day"), lag.alias("lag"))
+    return rows.groupBy("client_id", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("p50_lag_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95_lag_seconds"),
+        F.count(F.when(F.col("lag") > 3600, 1)).alias("n_late"),
+    )
