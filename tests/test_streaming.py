@@ -142,3 +142,21 @@ def test_response_json_shape(spark, sf001):
         else:
             assert json.loads(r["response"]) == {"tags": [tags[r["request_id"]]]}
             assert r["response"] == json.dumps({"tags": [tags[r["request_id"]]]}, separators=(",", ":"), ensure_ascii=False) or "\\u" in r["response"]
+
+
+def test_store_compaction_keeps_newest_rows(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    ws = workspace(spark, sf001)
+    q = ws.questions()
+    store = QuestionStore(spark, str(tmp_path / "store"), compact_every=2)
+    cuts = ["2022-01-01", "2023-01-01", "2023-07-01"]
+    lad = F.col("last_activity_date")
+    pieces = [q.where(lad < F.lit(cuts[0]))]
+    pieces += [q.where((lad >= F.lit(a)) & (lad < F.lit(b))) for a, b in zip(cuts, cuts[1:])]
+    pieces += [q.where(lad >= F.lit(cuts[-1]))]
+    for i, piece in enumerate(reversed(pieces)):
+        incremental.upsert(store, piece, f"p{i}", ws.params)
+    incremental.upsert(store, pieces[0], "p3", ws.params)
+    assert len([n for n in os.listdir(tmp_path / "store" / "_bases") if not n.startswith(".")]) == 2
+    assert sorted(incremental.snapshot_view(store).collect()) == sorted(sq.upsert_question_snapshot(spark, sf001).collect())
