@@ -179,12 +179,23 @@ def new_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return per.select("month", "n_new", F.sum("n_new").over(w).cast("long").alias("n_total"))
 
 
-def approx_distinct_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct tags per month from HyperLogLog sketches (exact while a sketch is in list mode)."""
+def approx_distinct_tags_by_month(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
+    """Distinct tags per month from mergeable HyperLogLog sketches.
+
+    Months whose estimate is below ``exact_below`` are counted exactly in a
+    second, filtered pass: their distinct (month, tag) pairs are few by
+    definition, so small months are exact and large ones cost one sketch each.
+    """
     cur = workspace(spark, folder).current("tags", "creation_date")
     qt = cur.select(_month("creation_date").alias("month"), F.explode(tf.split_tags(F.col("tags"))).alias("tag"))
-    agg = qt.groupBy("month").agg(F.hll_sketch_agg("tag", 14).alias("sk"))
-    return agg.select("month", F.hll_sketch_estimate("sk").cast("long").alias("n_tags_est"))
+    est = qt.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", 14)).cast("long").alias("n_tags_est"))
+    est = est.persist()
+    # One row per calendar month: a short list.
+    small = [r["month"] for r in est.where(F.col("n_tags_est") < exact_below).select("month").collect()]
+    if not small:
+        return est
+    exact = qt.where(F.col("month").isin(small)).groupBy("month").agg(F.count_distinct("tag").alias("exact"))
+    return est.join(exact, "month", "left").select("month", F.coalesce("exact", "n_tags_est").alias("n_tags_est"))
 
 
 def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
