@@ -198,26 +198,20 @@ def approx_distinct_tags_by_month(spark: SparkSession, folder: str, exact_below:
     return est.join(exact, "month", "left").select("month", F.coalesce("exact", "n_tags_est").alias("n_tags_est"))
 
 
-def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
-    """Heavy-hitter tokens of all normalised snapshot text (count at least support * N).
+def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.00005) -> DataFrame:
+    """Heavy-hitter tokens of all normalised snapshot text, from mergeable per-partition summaries.
 
-    Counts come from one aggregation with map-side partial counting, so each
-    reported count is exact (zero error, within any error bound).
+    Reports every token whose count reaches ``support * N``; estimates are upper
+    bounds within ``error * N`` of the true count (see ``operators.sketches``).
     """
+    from ..operators.sketches import counters_for, heavy_hitters
     from ..operators.text import body_text, title_text, with_tokens
-    from ..session import checkpoint
 
     ws = workspace(spark, folder)
     lex = ws.lexicon()
-    snap = ws.snapshot()
-    staged = with_tokens(with_tokens(snap, title_text(F.col("title")), "tt", lex), body_text(F.col("body")), "bt", lex)
-    tokens = staged.select(F.explode(F.concat("tt", "bt")).alias("token"))
-    counts = checkpoint(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_est")))
-    total = counts.agg(F.sum("n_est")).first()[0] or 0
-    heavy = counts.where(F.col("n_est") >= F.lit(support * total))
-    # The heavy set has at most 1 / support rows, so a global rank is cheap.
-    w = Window.orderBy(F.desc("n_est"), F.asc("token"))
-    return heavy.select("token", "n_est", F.row_number().over(w).cast("int").alias("rank"))
+    staged = with_tokens(with_tokens(ws.snapshot(), title_text(F.col("title")), "tt", lex), body_text(F.col("body")), "bt", lex)
+    tokens = staged.select(F.concat("tt", "bt").alias("tokens"))
+    return heavy_hitters(tokens, "tokens", support, counters_for(error))
 
 
 def request_latency_by_client_day(spark: SparkSession, folder: str) -> DataFrame:

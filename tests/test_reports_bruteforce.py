@@ -134,3 +134,24 @@ def test_tag_clusters_match_union_find(spark, sf001):
     want = {t: (min(g), len(g)) for g in groups.values() for t in g}
     got = {r["tag"]: (r["cluster"], r["cluster_size"]) for r in similarity.tag_clusters(spark, sf001).collect()}
     assert got == want
+
+
+def test_heavy_hitter_summary_bounds_with_few_counters(spark):
+    from tagwright.operators.sketches import heavy_hitters
+
+    # Made-up token lists: a few frequent tokens and a long tail, spread over 6 partitions.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(600):
+        toks = [f"t{int(z)}" for z in rng.zipf(1.6, size=20) if z < 400]
+        rows.append((i, toks))
+    df = spark.createDataFrame(rows, "id long, tokens array<string>").repartition(6)
+    truth = Counter(t for _, toks in rows for t in toks)
+    n = sum(truth.values())
+    k = 5
+    out = {r["token"]: r["n_est"] for r in heavy_hitters(df, "tokens", 0.02, k).collect()}
+    for tok, c in truth.items():
+        if c >= 0.02 * n + n / (k + 1):
+            assert tok in out
+    for tok, est in out.items():
+        assert truth[tok] <= est <= truth[tok] + n / (k + 1)
