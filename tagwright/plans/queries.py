@@ -182,20 +182,20 @@ def combine_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_tags(spark: SparkSession, folder: str) -> DataFrame:
-    snap = workspace(spark, folder).snapshot()
+    snap = workspace(spark, folder).snapshot_tags()
     return snap.select("question_id", tf.split_tags(F.col("tags")).alias("tags"))
 
 
 def explode_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return tg.explode_tags(workspace(spark, folder).snapshot())
+    return tg.explode_tags(workspace(spark, folder).snapshot_tags())
 
 
 def distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
-    return tg.distinct_tags(workspace(spark, folder).snapshot())
+    return tg.distinct_tags(workspace(spark, folder).snapshot_tags())
 
 
 def tag_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return tg.tag_frequencies(workspace(spark, folder).snapshot())
+    return tg.tag_frequencies(workspace(spark, folder).snapshot_tags())
 
 
 def top_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,7 @@ def tag_hygiene_audit(spark: SparkSession, folder: str) -> DataFrame:
 def tags_per_question_histogram(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
     top = ws.top_list()
-    lists = ws.snapshot().select(tf.split_tags(F.col("tags")).alias("t"))
+    lists = ws.snapshot_tags().select(tf.split_tags(F.col("tags")).alias("t"))
     sizes = lists.select(F.size("t").alias("raw"), F.size(tf.keep_tags(F.col("t"), top)).alias("restricted"))
     raw = sizes.groupBy(F.col("raw").alias("n_tags")).agg(F.count(F.lit(1)).alias("n_raw"))
     res = sizes.groupBy(F.col("restricted").alias("n_tags")).agg(F.count(F.lit(1)).alias("n_restricted"))

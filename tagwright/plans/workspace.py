@@ -73,8 +73,17 @@ class Workspace:
         path = self._get(("snapshot", p.as_of, p.days, p.answers_above, p.score_above), make)
         return spread(read_snapshot(self.spark, path), "question_id")
 
+    def snapshot_tags(self, params: pl.Params | None = None) -> DataFrame:
+        """(question_id, tags) of the snapshot rows, planned from the narrow columns only.
+
+        Tag jobs need no text: this plan reads question_id, last_activity_date,
+        tags and the filter columns, and never runs markup cleaning.
+        """
+        p = params or self.params
+        return pl.passing_current_rows(self.questions(), p).select("question_id", "tags")
+
     def top(self, params: pl.Params | None = None) -> DataFrame:
-        return pl.top_tag_frame(self.snapshot(params), (params or self.params).k)
+        return pl.top_tag_frame(self.snapshot_tags(params), (params or self.params).k)
 
     def top_list(self, params: pl.Params | None = None) -> list[str]:
         p = params or self.params
@@ -84,7 +93,8 @@ class Workspace:
         return sorted(self.top_list())
 
     def labelled(self, params: pl.Params | None = None) -> DataFrame:
-        return pl.labelled_rows(self.snapshot(params), self.top_list(params))
+        """(question_id, tags) of the labelled rows: tags restricted to the top tags."""
+        return pl.labelled_rows(self.snapshot_tags(params), self.top_list(params))
 
     # -- training
     def training(self, params: pl.Params | None = None) -> pl.TrainingData:
