@@ -271,9 +271,13 @@ def fit_one_vs_rest(
     max_iter: int = 1000,
     gtol: float = 1e-5,
     history: int = 20,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, dict]:
     """Fit every class on ``train`` (idx, val, labels) and return (coef, intercept, info).
 
+    ``start`` (coef, intercept) warm-starts the search, e.g. from the optimum for
+    another C; the optimum found is the same, only reached in fewer passes.
+
     A class on every training row gets intercept +inf, on none -inf, and zero
     coefficients; the other classes share the L-BFGS passes.
     """
@@ -299,12 +303,24 @@ def fit_one_vs_rest(
         return f, g
 
     try:
-        return solve_one_vs_rest(data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history)
+        return solve_one_vs_rest(
+            data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history, start=start, c_value=c_value
+        )
     finally:
         blocks.unpersist()
 
 
-def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_iter: int = 1000, gtol: float = 1e-5, history: int = 20):
+def solve_one_vs_rest(
+    data_terms,
+    n: int,
+    pos: np.ndarray,
+    n_terms: int,
+    max_iter: int = 1000,
+    gtol: float = 1e-5,
+    history: int = 20,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
+    c_value: float = 1.0,
+):
     """Per-class L-BFGS on C * sum(logloss) + 0.5 |w|^2 sharing one data pass per step.
 
     ``data_terms(theta)`` returns the data part of the objective and its gradient
@@ -341,6 +357,11 @@ def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_ite
     # Start each intercept at the log-odds of its class: the optimum when w = 0.
     with np.errstate(divide="ignore"):
         theta[n_terms, active] = np.log(pos[active] / (n - pos[active]))
+    if start is not None:
+        coef0, b0 = start
+        ok = active & np.isfinite(b0)
+        theta[:n_terms, ok] = coef0[:, ok]
+        theta[n_terms, ok] = b0[ok]
     f, g = evaluate(theta)
     s_hist = [[] for _ in range(k)]
     y_hist = [[] for _ in range(k)]
@@ -363,7 +384,7 @@ def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_ite
             q *= s.dot(yv) / yv.dot(yv)
         else:
             # First step: scale by a curvature estimate of the loss (at most C * n / 4 per unit x).
-            q /= max(1.0, 0.25 * n)
+            q /= max(1.0, 0.25 * c_value * n)
         for a, rho, s, yv in reversed(alphas):
             beta = rho * yv.dot(q)
             q += s * (a - beta)
@@ -382,7 +403,7 @@ def solve_one_vs_rest(data_terms, n: int, pos: np.ndarray, n_terms: int, max_ite
             if slope >= 0:
                 s_hist[c].clear()
                 y_hist[c].clear()
-                direction[:, c] = -g[:, c] / max(1.0, 0.25 * n)
+                direction[:, c] = -g[:, c] / max(1.0, 0.25 * c_value * n)
                 step[c] = 1.0
                 continue
             if f_new[c] <= f[c] + 1e-4 * step[c] * slope or step[c] < 1e-12:

@@ -190,11 +190,19 @@ def labels_frame(vectors: DataFrame, classes: list[str]) -> DataFrame:
 
 
 def train_model(
-    spark: SparkSession, data: TrainingData, feats: FeatureSet, c_value: float = 1.0, max_iter: int = 1000
+    spark: SparkSession,
+    data: TrainingData,
+    feats: FeatureSet,
+    c_value: float = 1.0,
+    max_iter: int = 1000,
+    start: mo.LinearModel | None = None,
 ) -> mo.LinearModel:
     """Fit one logistic regression per class on the rows not held out."""
     train = labels_frame(feats.vectors.where(~F.col("held_out")), data.classes).select("idx", "val", "labels")
-    coef, intercept, info = mo.fit_one_vs_rest(train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter)
+    warm = (start.coef, start.intercept) if start is not None else None
+    coef, intercept, info = mo.fit_one_vs_rest(
+        train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter, start=warm
+    )
     return mo.LinearModel(
         classes=list(data.classes),
         terms=list(feats.vocabulary.terms),

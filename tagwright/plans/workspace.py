@@ -108,8 +108,10 @@ class Workspace:
     def trained(self, c_value: float | None = None) -> pl.mo.LinearModel:
         p = self.params
         c = p.c if c_value is None else c_value
+        # Other strengths start from the default optimum: same optimum, fewer passes.
+        start = None if c == p.c else self.trained()
         return self._get(
-            ("trained", c), lambda: pl.train_model(self.spark, self.training(), self.features(), c, p.max_iter)
+            ("trained", c), lambda: pl.train_model(self.spark, self.training(), self.features(), c, p.max_iter, start)
         )
 
     def fixed_model(self) -> pl.mo.LinearModel:
