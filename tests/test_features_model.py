@@ -141,3 +141,10 @@ def test_text_scoring_equals_vector_scoring(spark, sf001):
     assert by_vec.keys() == by_text.keys()
     for k, v in by_vec.items():
         assert np.allclose(v, by_text[k], atol=1e-9)
+
+
+def test_learning_check_at_sf01(spark):
+    from conftest import data_dir
+
+    s = model_jobs.evaluate_tag_model_summary(spark, data_dir("sf0.1")).first()
+    assert s["n_test"] > 0 and s["micro_f1"] > s["baseline_micro_f1"]
