@@ -283,3 +283,41 @@ def tune_regularization(spark: SparkSession, folder: str) -> DataFrame:
         norms = [float(np.linalg.norm(model.coef[:, i])) for i in varying]
         rows.append((float(c), s["micro_f1"], s["macro_f1"], (sum(norms) / len(norms)) if norms else None))
     return spark.createDataFrame(rows, "c double, micro_f1 double, macro_f1 double, mean_coef_norm double")
+
+
+def tag_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The model of six months earlier against the current one, on today's held-out rows.
+
+    Both models (each with its own classes and vocabulary) score the current
+    held-out texts; per class of either model: whether each model has it, its
+    intercepts, and its held-out F1 under each model (null where a model lacks
+    the class).  status is added, removed or kept.  A refresh that loses F1 on
+    kept classes, or drops classes still in use, deserves a look before it goes
+    live.
+    """
+    import datetime as dt
+
+    ws = workspace(spark, folder)
+    new = ws.trained()
+    old = ws.trained_for(dataclasses.replace(ws.params, as_of=dt.date(2023, 7, 31)))
+    held = ws.training().rows.where("held_out").select("question_id", F.array_distinct("tags").alias("true_tags"))
+    texts = ws.training().rows.where("held_out").select("question_id", "combined_text")
+
+    def f1_per_class(model, suffix):
+        scored = mo.score_texts(texts, model, "question_id", "combined_text")
+        pred = scored.select("question_id", mo.predicted_tags(F.col("margins"), model.classes).alias("pred_tags"))
+        h = held.join(pred, "question_id")
+        per = _ratios(_per_class(h, model.classes)).select("tag", F.col("f1").alias(f"f1_{suffix}"))
+        b = spark.createDataFrame(
+            [(t, float(model.intercept[i])) for i, t in enumerate(model.classes)], f"tag string, intercept_{suffix} double"
+        )
+        return b.join(per, "tag", "left").withColumn(f"in_{suffix}", F.lit(True))
+
+    out = f1_per_class(old, "old").join(f1_per_class(new, "new"), "tag", "full")
+    in_old = F.coalesce(F.col("in_old"), F.lit(False))
+    in_new = F.coalesce(F.col("in_new"), F.lit(False))
+    status = F.when(in_old & in_new, "kept").when(in_new, "added").otherwise("removed")
+    return out.select(
+        "tag", in_old.alias("in_old"), in_new.alias("in_new"), "intercept_old", "intercept_new", "f1_old", "f1_new",
+        status.alias("status"),
+    )

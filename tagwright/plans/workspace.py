@@ -114,6 +114,15 @@ class Workspace:
             ("trained", c), lambda: pl.train_model(self.spark, self.training(), self.features(), c, p.max_iter, start)
         )
 
+    def trained_for(self, params: pl.Params) -> pl.mo.LinearModel:
+        """The model trained from the snapshot, labels and vocabulary of ``params``."""
+        if params == self.params:
+            return self.trained()
+        return self._get(
+            ("trained_for", params),
+            lambda: pl.train_model(self.spark, self.training(params), self.features(params), params.c, params.max_iter),
+        )
+
     def fixed_model(self) -> pl.mo.LinearModel:
         return self._get(
             "fixed", lambda: pl.fixed_weight_model(self.spark, self.classes(), self.features().vocabulary)

@@ -148,3 +148,13 @@ def test_learning_check_at_sf01(spark):
 
     s = model_jobs.evaluate_tag_model_summary(spark, data_dir("sf0.1")).first()
     assert s["n_test"] > 0 and s["micro_f1"] > s["baseline_micro_f1"]
+
+
+def test_tag_model_drift_agrees_with_evaluation(spark, sf001):
+    drift = {r["tag"]: r for r in model_jobs.tag_model_drift(spark, sf001).collect()}
+    current = {r["tag"]: r["f1"] for r in model_jobs.evaluate_tag_model(spark, sf001).collect()}
+    assert {t for t, r in drift.items() if r["in_new"]} == set(current)
+    for t, f1 in current.items():
+        assert drift[t]["f1_new"] == f1 or abs(drift[t]["f1_new"] - f1) < 1e-12
+        assert drift[t]["status"] in ("kept", "added")
+    assert all(r["status"] == "removed" for r in drift.values() if not r["in_new"])
