@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -75,29 +76,17 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
 def prepare(spark: SparkSession) -> None:
     """Pin the session time zone to UTC and make this package importable by Python workers.
 
-    Reports and filters are defined on UTC calendar days and months.  When the
-    package is not installed on the executors, a zip of it is written to the
-    shared work folder and shipped with ``addPyFile`` (what ``--py-files`` does).
+    Reports and filters are defined on UTC calendar days and months.  A zip of the
+    package is built in a temporary folder of the driver and given to ``addPyFile``;
+    Spark carries it to the executors, whatever file system the work folder is on.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     sc = spark.sparkContext
     if getattr(sc, "_tagwright_shipped", False):
         return
-    import zipfile
-
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.dirname(pkg)
-    target = os.path.join(work_root(spark), f"tagwright-{uuid.uuid4().hex[:8]}.zip")
-    if target.startswith("file:"):
-        target = target[len("file:") :]
-    if "://" not in target:
-        with zipfile.ZipFile(target, "w") as z:
-            for root, _dirs, files in os.walk(pkg):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(root, f)
-                        z.write(full, os.path.relpath(full, base))
-        sc.addPyFile(target)
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="tagwright-"), "tagwright")
+    sc.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(package), os.path.basename(package)))
     sc._tagwright_shipped = True
 
 
