@@ -113,20 +113,26 @@ class Bins:
     def improve(self) -> None:
         """Empty bins by exchanges between underfull ones, each raising the sum of squared fills.
 
-        The emptiest bin gives an item to a fuller bin and takes back nothing, one item
-        or two that are shorter together.  It ends when the free places left in all
-        bins could not take in another bin, or when no bin can be emptied.
+        From the emptiest on, each bin gives an item to a fuller one and takes back
+        nothing, one item or two that are shorter together, as long as it can.  It ends
+        when the free places of all bins together could not take in another bin, or when
+        a round over all bins changes nothing.
         """
         offers: dict[int, list] = {int(b): self._offers(b) for b in np.flatnonzero(self.fill < self.capacity)}
         rows = [(give[0], b, i) for b, all_ in offers.items() for i, give in enumerate(all_)]
         size, owner, which = (np.array(x, dtype=np.int64) for x in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
-        stuck: set[int] = set()
-        while True:
-            open_ = [b for b in offers if self.items[b] and b not in stuck]
-            free = sum(int(self.capacity - self.fill[b]) for b in offers if self.items[b])
-            if not open_ or free < self.capacity:
-                break
+        free = sum(int(self.capacity - self.fill[b]) for b in offers)
+        tried: set[int] = set()
+        changed = False
+        while free >= self.capacity:
+            open_ = [b for b in offers if self.items[b] and b not in tried and self.fill[b] < self.capacity]
+            if not open_:
+                if not changed:
+                    break
+                tried, changed = set(), False
+                continue
             source = min(open_, key=lambda b: (self.fill[b], b))
+            tried.add(source)
             while self.items[source]:
                 best = None
                 other = (owner != source) & (self.fill[owner] >= self.fill[source])
@@ -137,8 +143,8 @@ class Bins:
                     if len(gain) and gain[at] > 0 and (best is None or gain[at] > best[0]):
                         best = int(gain[at]), item, at
                 if best is None:
-                    stuck.add(source)
                     break
+                changed = True
                 gain_, item, at = best
                 target = int(owner[at])
                 back = offers[target][int(which[at])][1]
@@ -155,6 +161,8 @@ class Bins:
                     np.concatenate([old[keep], np.array(new, dtype=np.int64)])
                     for old, new in zip((size, owner, which), zip(*fresh))
                 )
+            if not self.items[source]:
+                free -= self.capacity
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagwright.llm.minhash import ODD, _mix
 from tagwright.session import ensure_checkpoint_dir, prepare
@@ -108,12 +108,18 @@ def _string_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("row", "text", "open").mapInArrow(extract, "row long, start long, string long")
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """A checkpoint of ``df``; then lets Spark delete the shuffle files of what is no longer referred to."""
-    out = df.checkpoint()
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of stages whose results are stored: it does so when their plans are collected."""
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return out
+    spark.sparkContext._jvm.System.gc()
+
+
+def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
+    """(row, first, last, whole, mixed): the anchors whose core occurs at least twice; ``mixed`` if in different surroundings."""
+    anchors = _anchor_rows(rows, length)
+    cores = anchors.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    shared = anchors.join(cores.where("n > 1").drop("n"), "core")
+    return shared.select("row", "first", "last", "whole", "mixed").checkpoint()
 
 
 def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
@@ -125,9 +131,8 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     each kind of surroundings with the same core.  All counts are summed before they are
     shuffled, and joins on them can be split.
     """
-    anchors = _anchor_rows(rows, length)
-    cores = anchors.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    shared = _kept(anchors.join(cores.where("n > 1").drop("n"), "core").select("row", "first", "last", "whole", "mixed"))
+    shared = shared_anchors(rows, length)
+    _free_shuffles(rows.sparkSession)
     alike = shared.where("mixed").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
     again = alike.where("n > 1").select("whole", F.lit(True).alias("again"))
     sure = shared.join(again, "whole", "left").where("not mixed or again").select("row", "first", "last")
@@ -135,7 +140,7 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     strings = _string_rows(rows.join(open_, "row"), length)
     counts = strings.groupBy("string").count().where("count > 1").select("string")
     found = strings.join(counts, "string").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
-    return _kept(sure.union(found).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
+    return sure.union(found).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")).checkpoint()
 
 
 def cut_ranges(data: bytes, ranges: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -163,6 +168,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     found = repeated_ranges(rows.select("row", "text"), length)
+    _free_shuffles(docs.sparkSession)
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
