@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from tagwright.session import ensure_checkpoint_dir, prepare
 
 GRAM = 8
 REACH = 128
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 
 
@@ -108,10 +109,15 @@ def _string_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("row", "text", "open").mapInArrow(extract, "row long, start long, string long")
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of stages whose results are stored: it does so when their plans are collected."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of queries built in this block as soon as their results are stored."""
+    before = spark.conf.get(TIDY)
+    spark.conf.set(TIDY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(TIDY, before)
 
 
 def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
@@ -132,7 +138,6 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     shuffled, and joins on them can be split.
     """
     shared = shared_anchors(rows, length)
-    _free_shuffles(rows.sparkSession)
     alike = shared.where("mixed").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
     again = alike.where("n > 1").select("whole", F.lit(True).alias("again"))
     sure = shared.join(again, "whole", "left").where("not mixed or again").select("row", "first", "last")
@@ -167,8 +172,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     prepare(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    found = repeated_ranges(rows.select("row", "text"), length)
-    _free_shuffles(docs.sparkSession)
+    with _tidy_shuffles(docs.sparkSession):
+        found = repeated_ranges(rows.select("row", "text"), length)
 
     @F.pandas_udf("kept binary, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
