@@ -98,7 +98,7 @@ def score_relevance(docs: DataFrame, target: DataFrame) -> DataFrame:
     prepare(spark)
     ids = {w: i for i, w in enumerate(common_words(docs, VOCABULARY - 1), start=1)}
     chosen = target.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
+    marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
     in_target, in_all = count_pairs(marked, ids)
     size = in_target.sum()
     model = spark.sparkContext.broadcast((ids, losses(in_target, size), losses(in_all, size)))
