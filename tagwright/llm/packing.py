@@ -18,7 +18,9 @@ from tagwright.session import prepare
 TOKENIZER = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 GROUP = 10_000
-MEMORY = 400_000
+#: Documents packed together when their ids travel along.
+GROUP_WITH_IDS = 2_500
+MEMORY = 250_000
 #: How byte-level BPE splits a text, as the tokenizer's description states it.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same for texts of ASCII and Latin letters, in terms of the faster standard library.
@@ -206,8 +208,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
     one piece that holds only the end token.  Repeated rows are packed like any others.
     """
     prepare(docs.sparkSession)
-    return pack(cut_documents(docs, capacity, end_id, tokenizer_dir), capacity, group_count(docs))
+    return pack(cut_documents(docs, capacity, end_id, tokenizer_dir), capacity, group_count(docs, GROUP_WITH_IDS))
 
 
-def group_count(docs: DataFrame) -> int:
-    return 1 + docs.count() // GROUP
+def group_count(docs: DataFrame, size: int = GROUP) -> int:
+    return 1 + docs.count() // size
