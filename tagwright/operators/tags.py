@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import tags as tf
+from ..functions.text import WS
 from ..session import collect_bounded
 
 # Top-k lists are compiled into hash-set expressions; beyond this they would be joins.
@@ -119,7 +120,7 @@ def tag_hygiene_audit(current: DataFrame) -> DataFrame:
         "empty_element": F.col("tags").isNotNull() & F.array_contains(tags, ""),
         "repeated_tag": F.size(F.array_distinct(tags)) < F.size(tags),
         "not_lower": F.exists(tags, lambda t: t != F.lower(t)),
-        "outer_space": F.exists(tags, lambda t: t.rlike(r"^\s|\s$")),
+        "outer_space": F.exists(tags, lambda t: t.rlike(f"^[{WS}]|[{WS}]$")),
         "placeholder": F.col("tags").isin("null", "nan"),
     }
     aggs = []

@@ -266,9 +266,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     payload = F.col("payload")
     keys = F.json_object_keys(payload)
     question = F.get_json_object(payload, "$.question")
+    # One complete JSON value: inside a longer object it adds no keys, and a strict parser takes it.
+    alone = F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}'))) == F.array(F.lit("p"), F.lit("end"))
+    whole = F.coalesce(alone, F.lit(False)) & F.try_parse_json(payload).isNotNull()
     reason = (
         F.when(payload.isNull(), "null_payload")
-        .when(keys.isNull(), "malformed_json")
+        .when(keys.isNull() | ~whole, "malformed_json")
         .when(~F.array_contains(keys, "question"), "missing_question")
         .when(question.isNull(), "null_question")
         .when(question == "", "empty_question")
@@ -336,7 +339,7 @@ def refresh_model(
     stays current because a version is only complete once its settings exist.
     A rerun skips an extract whose snapshot for the same parameters is complete.
     """
-    snap_path = os.path.join(work, "snapshots", f"as_of={se.as_date(p.as_of).isoformat()}-days={p.days}")
+    snap_path = os.path.join(work, "snapshots", f"as_of={se.as_date(p.as_of).isoformat()}-days={p.days}-answers={p.answers_above}-score={p.score_above}-{fmt}")
     if not bundle._fs_exists(spark, os.path.join(snap_path, "_SUCCESS")):
         extract_snapshot(spark, folder, snap_path, p, fmt)
     snapshot = read_snapshot(spark, snap_path, fmt)

@@ -21,17 +21,18 @@ from ..sources.snapshot import read_snapshot
 from ..sources import bundle
 from . import pipeline as pl
 
+SOURCES = "{question_posts,tag_requests,stop_words,verb_lemmas,verb_exceptions}.parquet"
 _LOCK = threading.Lock()
 _SPACES: dict[tuple, "Workspace"] = {}
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, folder: str, params: pl.Params = pl.Params()):
+    def __init__(self, spark: SparkSession, folder: str, params: pl.Params = pl.Params(), version: str = "any"):
         self.spark = spark
         self.folder = folder
         self.params = params
         self._memo: dict = {}
-        self.root = os.path.join(work_root(spark), "workspaces", _slug(folder))
+        self.root = os.path.join(work_root(spark), "workspaces", _slug(folder), version)
 
     # -- memo helper
     def _get(self, key, make):
@@ -158,12 +159,20 @@ def _slug(folder: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(folder)).strip("_")[-80:]
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A hash of the source tables' file names, sizes and times: results are shared only while it is the same."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(folder, SOURCES))
+    seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{seen[0]}-{(seen[1] or 0) % 2**64:016x}"
+
+
 def workspace(spark: SparkSession, folder: str) -> Workspace:
     prepare(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    version = input_version(spark, folder)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), version)
     with _LOCK:
         ws = _SPACES.get(key)
         if ws is None or ws.spark is not spark:
-            ws = Workspace(spark, folder)
+            ws = Workspace(spark, folder, version=version)
             _SPACES[key] = ws
         return ws

@@ -79,8 +79,10 @@ def prepare(spark: SparkSession) -> None:
     Reports and filters are defined on UTC calendar days and months.  A zip of the
     package is built in a temporary folder of the driver and given to ``addPyFile``;
     Spark carries it to the executors, whatever file system the work folder is on.
+    Texts can be long, so batches sent to Python are limited to a few megabytes.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     sc = spark.sparkContext
     if getattr(sc, "_tagwright_shipped", False):
         return

@@ -24,7 +24,7 @@ from ..sources.lexicon import Lexicon
 from ..sources.schemas import QUESTION_POSTS, TAG_REQUESTS
 from ..sources.store import BatchSink, QuestionStore, is_dir
 
-DEFAULT_ALLOWANCE = "1 hour"
+DEFAULT_ALLOWANCE: str | None = None
 
 
 def table_stream(
@@ -55,8 +55,15 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def deduplicated_requests(requests: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
-    """Drop re-delivered requests; dedupe state covers only ids within the allowance."""
+def deduplicated_requests(requests: DataFrame, allowance: str | None = DEFAULT_ALLOWANCE) -> DataFrame:
+    """Drop re-delivered requests.
+
+    Without an allowance every request_id is remembered, and no request is lost in
+    whatever order they arrive.  An allowance bounds that state, but drops requests that
+    arrive later than it behind the newest one; set it only for a feed in time order.
+    """
+    if allowance is None:
+        return requests.dropDuplicates(["request_id"])
     return requests.withWatermark("received_at", allowance).dropDuplicates(["request_id", "received_at"])
 
 
@@ -73,7 +80,7 @@ def score_stream(
     lex: Lexicon,
     out_root: str,
     checkpoint: str,
-    allowance: str = DEFAULT_ALLOWANCE,
+    allowance: str | None = DEFAULT_ALLOWANCE,
 ) -> None:
     """Score each request once with a model loaded before the stream starts.
 
@@ -119,11 +126,11 @@ DEDUPED_SCHEMA = (
 )
 
 
-def dedupe_stream(requests: DataFrame, out_root: str, checkpoint: str, allowance: str = DEFAULT_ALLOWANCE) -> None:
-    """Count copies per request under a watermark; each batch writes the updated counts."""
+def dedupe_stream(requests: DataFrame, out_root: str, checkpoint: str, allowance: str | None = DEFAULT_ALLOWANCE) -> None:
+    """Count copies per request; each batch writes the updated counts (``allowance`` as in deduplicated_requests)."""
     cols = [f.name for f in TAG_REQUESTS.fields]
     counted = (
-        requests.withWatermark("received_at", allowance)
+        (requests if allowance is None else requests.withWatermark("received_at", allowance))
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
     )
@@ -156,7 +163,7 @@ def windowed_counts_stream(
     checkpoint: str,
     window: str = "10 minutes",
     lateness: str = "1 hour",
-    allowance: str = DEFAULT_ALLOWANCE,
+    allowance: str | None = DEFAULT_ALLOWANCE,
 ) -> None:
     """Per client and send-time window: requests counted, and those that came too late.
 
@@ -191,7 +198,7 @@ LATE_SCHEMA = "request_id bigint, client_id bigint, sent_at timestamp, received_
 
 
 def late_requests_stream(
-    requests: DataFrame, out_root: str, checkpoint: str, threshold_seconds: float = 3600.0, allowance: str = DEFAULT_ALLOWANCE
+    requests: DataFrame, out_root: str, checkpoint: str, threshold_seconds: float = 3600.0, allowance: str | None = DEFAULT_ALLOWANCE
 ) -> None:
     """Requests without a send time, or received more than the threshold after sending."""
     sink = BatchSink(out_root)
