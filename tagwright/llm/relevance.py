@@ -6,15 +6,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tagwright.session import prepare
+from tagwright.session import new_work_dir, prepare
 
-VOCABULARY = 2048
+COMMON = 2048
 PRIOR = 100.0
 MEMORY = 500_000
+FIRST_HASH = 1 << 62
 
 
 def common_words(docs: DataFrame, size: int) -> list[str]:
@@ -38,81 +39,131 @@ def common_words(docs: DataFrame, size: int) -> list[str]:
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
-def word_pairs(text: str | None, ids: dict[str, int]) -> np.ndarray:
-    """A number for each word and the one before it; 0 stands for other words and for the text's beginning."""
-    found = np.array([0, *(ids.get(w, 0) for w in (text or "").split())], np.int64)
-    return found[:-1] * VOCABULARY + found[1:]
+class WordNumbers(dict):
+    """1, 2, ... for the common words and a hash from ``FIRST_HASH`` on for any other; remembers recent ones."""
 
+    def __init__(self, common: list[str]):
+        self.common = {w: i for i, w in enumerate(common, start=1)}
+        super().__init__(self.common)
 
-def count_pairs(docs: DataFrame, ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word-pair counts of the target texts (``is_target``) and of all texts.
+    def __missing__(self, word: str) -> int:
+        if len(self) >= MEMORY:
+            self.clear()
+            self.update(self.common)
+        value = self[word] = FIRST_HASH | xxhash.xxh3_64_intdigest(word) >> 2
+        return value
 
-    Summed per batch and then over the cluster; the driver gets at most VOCABULARY squared rows.
+
+def read_words(texts: pa.Array, numbers: WordNumbers, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words of a batch: their numbers, their pairs with the word before, and the place of their text.
+
+    In pairs, 0 stands for every word that is not common, and for a text's beginning.
     """
-    words = docs.sparkSession.sparkContext.broadcast(ids)
+    found = [np.array(list(map(numbers.__getitem__, (t.as_py() or "").split())), np.int64) for t in texts]
+    words = np.concatenate(found) if found else np.zeros(0, np.int64)
+    text = np.repeat(np.arange(len(found)), np.array([len(x) for x in found], np.int64))
+    known = np.where(words < FIRST_HASH, words, 0)
+    before = np.where(np.diff(text, prepend=-1) == 0, np.roll(known, 1), 0)
+    return words, before * common + known, text
+
+
+def count_words(docs: DataFrame, frequent: list[str], common: int) -> DataFrame:
+    """(item, in_target, in_all) of docs (text, is_target): an item is a pair of common words or the hash of another word."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers(shared.value)
         for batch in batches:
-            if batch.num_rows:
-                pairs = [word_pairs(t.as_py(), words.value) for t in batch.column(0)]
-                target = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(p) for p in pairs])
-                both = np.concatenate(pairs)
-                pair, at = np.unique(both, return_inverse=True)
-                n = [np.bincount(x, minlength=len(pair)) for x in (at[target], at)]
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in (pair, *n)], names=["pair", "in_target", "in_all"])
-
-    found = (
-        docs.select("text", "is_target")
-        .mapInArrow(count, "pair long, in_target long, in_all long")
-        .groupBy("pair")
-        .agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
-        .toArrow()
-    )
-    counts = np.zeros((2, VOCABULARY**2), np.float64)
-    for i, name in enumerate(("in_target", "in_all")):
-        counts[i, found["pair"].to_numpy()] = found[name].to_numpy()
-    return counts[0], counts[1]
+            words, pairs, text = read_words(batch.column(0), numbers, common)
+            target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)[text]
+            other = words >= FIRST_HASH
+            item, at = np.unique(np.concatenate([pairs, words[other]]), return_inverse=True)
+            n = [np.bincount(x, minlength=len(item)) for x in (at[np.concatenate([target, target[other]])], at)]
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in (item, *n)], names=["item", "in_target", "in_all"])
+
+    counts = docs.select("text", "is_target").mapInArrow(count, "item long, in_target long, in_all long")
+    return counts.groupBy("item").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
 
 
-def losses(counts: np.ndarray, size: float) -> np.ndarray:
+def pair_losses(counts: np.ndarray, size: float, common: int) -> np.ndarray:
     """-log p(word | word before) of each pair, its counts first scaled to ``size`` in all.
 
     A word's pairs are smoothed with ``PRIOR`` more words drawn from single-word shares.
     """
-    pairs = counts.reshape(VOCABULARY, VOCABULARY) * (size / max(counts.sum(), 1.0))
-    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + VOCABULARY)
+    pairs = counts.reshape(common, common) * (size / max(counts.sum(), 1.0))
+    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + common)
     return -np.log((pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float32).ravel()
 
 
-def score_relevance(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Per document (doc_id, n_words, target_loss, corpus_loss, difference); a lower difference is closer to the target.
+def other_losses(counts: DataFrame, scale: float) -> DataFrame:
+    """(item, own, general): -log p(word | not a common word) under both models, with one more count for every word."""
+    n, own, general = counts.agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first()
+
+    def loss(count: str, total: int | None, scale: float):
+        return F.log(F.lit(float((total or 0) * scale + n))) - F.log(F.col(count) * F.lit(scale) + 1)
 
-    ``target`` names the doc_ids of target text.  Two word-pair models with one
-    vocabulary, the most frequent words of all ``docs``, are trained on the target texts
-    and on all texts; the corpus counts are scaled to the size of the target, so
-    that both are smoothed alike.  Losses are means per word.  A text without words has
-    null losses, and without any target text both models are equal to even shares or the
-    corpus.  Repeated rows count as often as they occur; other columns are ignored.
+    return counts.select("item", loss("in_target", own, 1.0).alias("own"), loss("in_all", general, scale).alias("general"))
+
+
+def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) -> DataFrame:
+    """Per doc_id (doc_id, n_words, target_loss, corpus_loss, difference); a lower difference is closer to the target.
+
+    ``target`` names the doc_ids of target text.  Two models with one vocabulary, every
+    word of ``docs``, are trained on the target texts and on all texts.  Each predicts a
+    word from the one before it; the words beyond the ``common - 1`` most frequent ones share
+    one place there, and are then told apart by their own frequencies.  The corpus counts
+    are scaled to the size of the target, so that both models are smoothed alike.
+
+    The pairs of common words are a table of fixed size that every task holds.  The other words
+    grow with the corpus: they stay distributed, and texts meet them in a join with one row per
+    word and batch of texts.  None of them makes more than one in ``common`` of all words.
+
+    Losses are means per word.  Rows with the same doc_id, or with none, are scored
+    together as one document.  A document without words has null losses; without any
+    target text all differences are near 0.  Other columns are ignored.
     """
     spark = docs.sparkSession
     prepare(spark)
-    ids = {w: i for i, w in enumerate(common_words(docs, VOCABULARY - 1), start=1)}
+    frequent = common_words(docs, common - 1)
     chosen = target.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    in_target, in_all = count_pairs(marked, ids)
-    size = in_target.sum()
-    model = spark.sparkContext.broadcast((ids, losses(in_target, size), losses(in_all, size)))
-
-    @F.pandas_udf("n_words long, target_loss double, corpus_loss double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, own, general = model.value
-        for texts in batches:
-            rows = []
-            for text in texts:
-                pairs = word_pairs(text, ids)
-                means = [float(x[pairs].mean(dtype=np.float64)) for x in (own, general)] if len(pairs) else [None, None]
-                rows.append((len(pairs), *means))
-            yield pd.DataFrame(rows, columns=["n_words", "target_loss", "corpus_loss"]).astype({"target_loss": "float64", "corpus_loss": "float64"})
-
-    scored = docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
+    path = new_work_dir(spark, "word-counts")
+    count_words(marked, frequent, common).write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    found = counts.where(F.col("item") < common**2).toArrow()
+    pairs = np.zeros((2, common**2))
+    for row, name in zip(pairs, ("in_target", "in_all")):
+        row[found["item"].to_numpy()] = found[name].to_numpy()
+    size, total = pairs.sum(axis=1)
+    model = spark.sparkContext.broadcast((frequent, *(pair_losses(x, size, common) for x in pairs)))
+    others = other_losses(counts.where(F.col("item") >= FIRST_HASH), float(size / max(total, 1.0)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the losses of its pairs, and one for each other word with the texts it is in."""
+        frequent, own, general = model.value
+        numbers = WordNumbers(frequent)
+        names = ["item", "docs", "n_words", "own", "general"]
+        for batch in batches:
+            ids, n = batch.column(0), batch.num_rows
+            words, pairs, text = read_words(batch.column(1), numbers, common)
+            sums = [np.bincount(text, minlength=n), *(np.bincount(text, x[pairs], n).astype(np.float64) for x in (own, general))]
+            each = pa.ListArray.from_arrays(pa.array(np.arange(n + 1), pa.int32()), ids)
+            yield pa.record_batch([pa.array(-1 - np.arange(n)), each, *(pa.array(x) for x in sums)], names=names)
+            other = np.flatnonzero(words >= FIRST_HASH)
+            other = other[np.argsort(words[other], kind="stable")]
+            item, start = np.unique(words[other], return_index=True)
+            where = pa.ListArray.from_arrays(pa.array(np.append(start, len(other)), pa.int32()), ids.take(pa.array(text[other])))
+            zeros = np.zeros(len(item))
+            yield pa.record_batch([pa.array(item), where, pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(zeros)], names=names)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    parts = docs.select("doc_id", "text").mapInArrow(score, f"item long, docs array<{kind}>, n_words long, own double, general double")
+    met = parts.alias("p").join(others.hint("merge").alias("o"), "item", "left")
+    losses = met.select(
+        F.explode("docs").alias("doc_id"), "n_words",
+        F.coalesce("o.own", "p.own").alias("own"), F.coalesce("o.general", "p.general").alias("general"),
+    )
+    sums = losses.groupBy("doc_id").agg(*(F.sum(x).alias(x) for x in ("n_words", "own", "general")))
+    means = [F.try_divide(F.col(x), F.col("n_words")).alias(name) for x, name in (("own", "target_loss"), ("general", "corpus_loss"))]
+    return sums.select("doc_id", "n_words", *means).withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))
