@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import tags as tf
 from ..operators import model as mo
+from ..session import prepare, spread
 from ..sources import bundle
 from . import pipeline as pl
 from .workspace import workspace
@@ -37,8 +38,8 @@ def fit_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
 def train_tag_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train from the snapshot, publish the bundle, and list the classes learnt."""
     ws = workspace(spark, folder)
+    ws.publish("trained")
     model = ws.trained()
-    ws.published("trained")
     pos = model.info.get("n_positive", [0] * len(model.classes))
     rows = [(t, i, int(pos[i]), float(model.intercept[i])) for i, t in enumerate(model.classes)]
     return spark.createDataFrame(rows, "tag string, tag_index int, n_positive bigint, intercept double")
@@ -52,8 +53,8 @@ def refresh_tag_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    ws = workspace(spark, folder)
-    path = ws.published("trained")
+    """Write the learnt model as a new bundle version, and count the rows of its tables."""
+    path = workspace(spark, folder).publish("trained")
     tables = bundle.read_tables(spark, path)
     rows = [(name, tables[name].count()) for name in bundle.TABLES]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
@@ -98,33 +99,46 @@ def question_margins(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("question_id", "p.tag", "p.margin", (F.col("p.margin") > 0).alias("predicted"))
 
 
-def _scored_requests(spark: SparkSession, folder: str, which: str, clean_markup: bool = True) -> DataFrame:
-    """Every request scored by a published bundle of ``which`` model (loaded once)."""
-    ws = workspace(spark, folder)
-    model = bundle.load(spark, ws.published(which))
-    req = ws.parsed_requests().select("request_id", "question")
-    return pl.predict_questions(spark, req, model, ws.lexicon(), "request_id", clean_markup)
+def model_for_scoring(spark: SparkSession, folder: str, which: str, model_path: str | None = None) -> mo.LinearModel:
+    """The model of a stored bundle, or one built from the folder's questions if no ``model_path`` is given.
+
+    ``model_path`` is a bundle version, or a folder of versions whose newest complete one
+    counts.  With it, no question is read and nothing is trained.
+    """
+    prepare(spark)
+    return bundle.load(spark, bundle.resolve(spark, model_path) if model_path else workspace(spark, folder).published(which))
+
+
+def _scored_requests(
+    spark: SparkSession, folder: str, which: str, model_path: str | None, clean_markup: bool = True
+) -> DataFrame:
+    """Every request scored by a bundle (loaded once)."""
+    model = model_for_scoring(spark, folder, which, model_path)
+    req = pl.parse_requests(spread(pl.scan_requests(spark, folder), "request_id")).select("request_id", "question")
+    return pl.predict_questions(spark, req, model, pl.lexicon(spark, folder), "request_id", clean_markup)
 
 
-def predict_tags_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored_requests(spark, folder, "fixed").select("request_id", "tags")
+def predict_tags_cleaned(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Tags of every request, by the bundle at ``model_path`` or else by the fixed-weight model."""
+    return _scored_requests(spark, folder, "fixed", model_path).select("request_id", "tags")
 
 
-def predict_tags_trained(spark: SparkSession, folder: str) -> DataFrame:
-    out = _scored_requests(spark, folder, "trained")
+def predict_tags_trained(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Tags of every request and their number, by the bundle at ``model_path`` or else by a newly learnt model."""
+    out = _scored_requests(spark, folder, "trained", model_path)
     return out.select("request_id", "tags", F.size("tags").alias("n_tags")).withColumn(
         "n_tags", F.when(F.col("tags").isNotNull(), F.col("n_tags")).cast("int")
     )
 
 
-def predict_tags_batch(spark: SparkSession, folder: str) -> DataFrame:
+def predict_tags_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Raw request text scored as the service does, without markup cleaning."""
-    return _scored_requests(spark, folder, "trained", clean_markup=False).select("request_id", "tags")
+    return _scored_requests(spark, folder, "trained", model_path, clean_markup=False).select("request_id", "tags")
 
 
-def tag_response_json(spark: SparkSession, folder: str) -> DataFrame:
+def tag_response_json(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """The service response shape: {"tags":[[...]]}, null for an invalid request."""
-    scored = predict_tags_cleaned(spark, folder)
+    scored = predict_tags_cleaned(spark, folder, model_path)
     body = F.to_json(F.struct(F.array(F.col("tags")).alias("tags")))
     return scored.select("request_id", F.when(F.col("tags").isNotNull(), body).alias("response"))
 

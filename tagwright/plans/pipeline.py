@@ -301,13 +301,19 @@ class TrainedRun:
     n_snapshot: int | None = None
 
 
-def train_from_snapshot(spark: SparkSession, snapshot: DataFrame, lex: Lexicon, p: Params = Params()) -> TrainedRun:
-    data = training_rows(spark, snapshot, lex, p)
+def check_trainable(data: TrainingData, feats: FeatureSet | None = None) -> None:
+    """Raise if there is nothing to learn from."""
     if data.n_labelled == 0:
         raise ValueError("no labelled row: no snapshot row carries a top tag")
-    feats = build_features(spark, data, p.max_features)
-    if not feats.vocabulary.terms:
+    if feats is not None and not feats.vocabulary.terms:
         raise ValueError("empty vocabulary: the training texts hold no term")
+
+
+def train_from_snapshot(spark: SparkSession, snapshot: DataFrame, lex: Lexicon, p: Params = Params()) -> TrainedRun:
+    data = training_rows(spark, snapshot, lex, p)
+    check_trainable(data)
+    feats = build_features(spark, data, p.max_features)
+    check_trainable(data, feats)
     model = train_model(spark, data, feats, p.c, p.max_iter)
     return TrainedRun(data=data, feats=feats, model=model, params=p)
 

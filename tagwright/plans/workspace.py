@@ -129,19 +129,27 @@ class Workspace:
             "fixed", lambda: pl.fixed_weight_model(self.spark, self.classes(), self.features().vocabulary)
         )
 
-    def published(self, which: str = "trained") -> str:
-        """Path of a bundle version published from this workspace's model."""
+    def publish(self, which: str = "trained") -> str:
+        """Write this workspace's model as a new bundle version; returns its path.
 
-        def make():
-            model = self.trained() if which == "trained" else self.fixed_model()
-            run = pl.TrainedRun(self.training(), self.features(), model, self.params)
-            n_snapshot = self.snapshot().count()
-            return bundle.publish(
-                self.spark, model, os.path.join(self.root, f"bundles-{which}"), pl.settings_row(run, n_snapshot),
-                self.features().vocab,
-            )
-
-        return self._get(("published", which), make)
+        A learnt model needs a labelled row and a term; without them this raises.
+        """
+        if which == "trained":
+            pl.check_trainable(self.training())
+            pl.check_trainable(self.training(), self.features())
+        model = self.trained() if which == "trained" else self.fixed_model()
+        run = pl.TrainedRun(self.training(), self.features(), model, self.params)
+        n_snapshot = self.snapshot().count()
+        path = bundle.publish(
+            self.spark, model, os.path.join(self.root, f"bundles-{which}"), pl.settings_row(run, n_snapshot),
+            self.features().vocab,
+        )
+        self._memo["published", which] = path
+        return path
+
+    def published(self, which: str = "trained") -> str:
+        """Path of the bundle version last published from this workspace's model."""
+        return self._get(("published", which), lambda: self.publish(which))
 
     def vectors_with_margins(self, model) -> DataFrame:
         f = self.features()

@@ -126,3 +126,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
         if _fs_exists(spark, os.path.join(full, "settings", "_SUCCESS")):
             return full
     return None
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """``path`` itself if it is a bundle version, else the newest complete version in it."""
+    if _fs_exists(spark, os.path.join(path, "settings")):
+        return path
+    found = latest_version(spark, path)
+    if found is None:
+        raise IncompleteBundleError(f"{path} holds no complete model bundle")
+    return found

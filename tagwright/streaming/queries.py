@@ -1,8 +1,9 @@
 """Streaming jobs run to completion over a folder of source tables.
 
-Each function starts a fresh run (new output and checkpoint folders under the
-session's shared work folder), consumes everything available, and returns the
-final result read back from the job's output.
+Each function consumes everything available and returns the final result read back
+from the job's output.  A run starts afresh, in a new folder under the session's shared
+work folder; the request streams also take a ``work`` folder of their own, and a later
+call with the same one goes on where the last ended.
 """
 
 from __future__ import annotations
@@ -13,47 +14,50 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import incremental
+from ..plans.model_jobs import model_for_scoring
+from ..plans.pipeline import lexicon
 from ..plans.workspace import workspace
 from ..session import new_work_dir
-from ..sources import bundle
 from . import jobs
 
 
-def _dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    root = new_work_dir(spark, purpose)
+def _dirs(spark: SparkSession, purpose: str, work: str | None = None) -> tuple[str, str]:
+    root = work or new_work_dir(spark, purpose)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
-def _scored_run(spark: SparkSession, folder: str) -> str:
-    ws = workspace(spark, folder)
-    model = bundle.load(spark, ws.published("fixed"))  # loaded once, before the stream starts
-    out, cp = _dirs(spark, "score-stream")
-    jobs.score_stream(spark, jobs.request_stream(spark, folder), model, ws.lexicon(), out, cp)
+def _scored_run(spark: SparkSession, folder: str, model_path: str | None, work: str | None) -> str:
+    model = model_for_scoring(spark, folder, "fixed", model_path)  # loaded once, before the stream starts
+    out, cp = _dirs(spark, "score-stream", work)
+    jobs.score_stream(spark, jobs.request_stream(spark, folder), model, lexicon(spark, folder), out, cp)
     return out
 
 
-def predict_tags_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.scored_requests(spark, _scored_run(spark, folder))
+def predict_tags_stream(spark: SparkSession, folder: str, model_path: str | None = None, work: str | None = None) -> DataFrame:
+    """Tags of every request, by the bundle at ``model_path`` or else by the fixed-weight model."""
+    return jobs.scored_requests(spark, _scored_run(spark, folder, model_path, work))
 
 
-def stream_predicted_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.hourly_tag_counts(spark, _scored_run(spark, folder))
+def stream_predicted_tag_counts(
+    spark: SparkSession, folder: str, model_path: str | None = None, work: str | None = None
+) -> DataFrame:
+    return jobs.hourly_tag_counts(spark, _scored_run(spark, folder, model_path, work))
 
 
-def stream_dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
-    out, cp = _dirs(spark, "dedupe-stream")
+def stream_dedupe_requests(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "dedupe-stream", work)
     jobs.dedupe_stream(jobs.request_stream(spark, folder), out, cp)
     return jobs.deduplicated(spark, out)
 
 
-def stream_request_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
-    out, cp = _dirs(spark, "window-stream")
+def stream_request_counts_windowed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "window-stream", work)
     jobs.windowed_counts_stream(jobs.request_stream(spark, folder), out, cp)
     return jobs.windowed_counts(spark, out)
 
 
-def stream_late_requests(spark: SparkSession, folder: str) -> DataFrame:
-    out, cp = _dirs(spark, "late-stream")
+def stream_late_requests(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    out, cp = _dirs(spark, "late-stream", work)
     jobs.late_requests_stream(jobs.request_stream(spark, folder), out, cp)
     return jobs.late_requests(spark, out)
 
