@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.tags import split_tags
@@ -65,14 +65,24 @@ def current_versions(df: DataFrame, columns: list[str] | None = None, with_versi
     return out.select("question_id", *[F.col("r")[c].alias(c) for c in cols])
 
 
+def is_good(answers_above: int = 0, score_above: int = 3) -> Column:
+    """Answered and well scored; null or false if not."""
+    return (F.col("answer_count") > answers_above) & (F.col("score") > score_above)
+
+
+def is_recent(as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> Column:
+    """Created at or after midnight UTC of as_of - days."""
+    return F.col("creation_date") >= F.lit(recency_cut(as_of, days))
+
+
 def filter_quality(df: DataFrame, answers_above: int = 0, score_above: int = 3) -> DataFrame:
     """answer_count > answers_above AND score > score_above; a null fails."""
-    return df.where((F.col("answer_count") > answers_above) & (F.col("score") > score_above))
+    return df.where(is_good(answers_above, score_above))
 
 
 def filter_recent(df: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """creation_date at or after midnight UTC of as_of - days; no upper bound."""
-    return df.where(F.col("creation_date") >= F.lit(recency_cut(as_of, days)))
+    return df.where(is_recent(as_of, days))
 
 
 def select_snapshot_rows(

@@ -6,6 +6,7 @@ import dataclasses
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,23 +110,23 @@ def model_for_scoring(spark: SparkSession, folder: str, which: str, model_path:
     return bundle.load(spark, bundle.resolve(spark, model_path) if model_path else workspace(spark, folder).published(which))
 
 
-def _scored_requests(
-    spark: SparkSession, folder: str, which: str, model_path: str | None, clean_markup: bool = True
+def scored_requests(
+    spark: SparkSession, folder: str, which: str, model_path: str | None, clean_markup: bool = True, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every request scored by a bundle (loaded once)."""
+    """Every request scored by a bundle (loaded once), with the columns of ``carry``."""
     model = model_for_scoring(spark, folder, which, model_path)
-    req = pl.parse_requests(spread(pl.scan_requests(spark, folder), "request_id")).select("request_id", "question")
-    return pl.predict_questions(spark, req, model, pl.lexicon(spark, folder), "request_id", clean_markup)
+    req = pl.parse_requests(spread(pl.scan_requests(spark, folder), "request_id")).select("request_id", "question", *carry)
+    return pl.predict_questions(spark, req, model, pl.lexicon(spark, folder), "request_id", clean_markup, carry)
 
 
 def predict_tags_cleaned(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tags of every request, by the bundle at ``model_path`` or else by the fixed-weight model."""
-    return _scored_requests(spark, folder, "fixed", model_path).select("request_id", "tags")
+    return scored_requests(spark, folder, "fixed", model_path).select("request_id", "tags")
 
 
 def predict_tags_trained(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tags of every request and their number, by the bundle at ``model_path`` or else by a newly learnt model."""
-    out = _scored_requests(spark, folder, "trained", model_path)
+    out = scored_requests(spark, folder, "trained", model_path)
     return out.select("request_id", "tags", F.size("tags").alias("n_tags")).withColumn(
         "n_tags", F.when(F.col("tags").isNotNull(), F.col("n_tags")).cast("int")
     )
@@ -133,7 +134,7 @@ def predict_tags_trained(spark: SparkSession, folder: str, model_path: str | Non
 
 def predict_tags_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Raw request text scored as the service does, without markup cleaning."""
-    return _scored_requests(spark, folder, "trained", model_path, clean_markup=False).select("request_id", "tags")
+    return scored_requests(spark, folder, "trained", model_path, clean_markup=False).select("request_id", "tags")
 
 
 def tag_response_json(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -309,11 +310,10 @@ def tag_model_drift(spark: SparkSession, folder: str) -> DataFrame:
     kept classes, or drops classes still in use, deserves a look before it goes
     live.
     """
-    import datetime as dt
-
     ws = workspace(spark, folder)
+    six_months_ago = (pd.Timestamp(ws.params.as_of) - pd.DateOffset(months=6)).date()
     new = ws.trained()
-    old = ws.trained_for(dataclasses.replace(ws.params, as_of=dt.date(2023, 7, 31)))
+    old = ws.trained_for(dataclasses.replace(ws.params, as_of=six_months_ago))
     held = ws.training().rows.where("held_out").select("question_id", F.array_distinct("tags").alias("true_tags"))
     texts = ws.training().rows.where("held_out").select("question_id", "combined_text")
 

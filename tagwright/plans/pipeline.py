@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from ..operators.text import combine_text, with_normalized
 from ..session import checkpoint, collect_bounded
 from ..sources import bundle, table_path
 from ..sources.lexicon import Lexicon, load_lexicon
-from ..sources.schemas import QUESTION_POSTS, SNAPSHOT_COLUMNS, TAG_REQUESTS, read_strict
+from ..sources.schemas import QUESTION_POSTS, SNAPSHOT_COLUMNS, TAG_REQUESTS, check_schema, read_strict
 from ..sources.snapshot import read_snapshot, write_snapshot
 
 
@@ -45,11 +45,30 @@ class Params:
     max_iter: int = 1000
 
 
+def session_params(spark: SparkSession) -> Params:
+    """The defaults, with what the session sets as ``spark.tagwright.<field>``; as_of may be ``today``."""
+    own = {}
+    for f in fields(Params):
+        text = spark.conf.get(f"spark.tagwright.{f.name}", None)
+        if text and f.name == "as_of":
+            own[f.name] = se.as_date(None if text == "today" else text)
+        elif text:
+            own[f.name] = type(f.default)(text)
+    return Params(**own)
+
+
 # ------------------------------------------------------------------ sources
 
+QUESTIONS_CONF = "spark.tagwright.question_posts"
+
 
 def scan_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """question_posts with its explicit schema (fails on a missing or mistyped column)."""
+    """question_posts with its explicit schema (fails on a missing or mistyped column).
+
+    If the session sets ``spark.tagwright.question_posts``, that catalog table is read instead of the folder's.
+    """
+    if name := spark.conf.get(QUESTIONS_CONF, None):
+        return check_schema(spark.table(name), QUESTION_POSTS, name)
     return read_strict(spark, table_path(folder, "question_posts"), QUESTION_POSTS)
 
 
@@ -243,18 +262,19 @@ def normalized_request_text(df: DataFrame, lex: Lexicon, clean_markup: bool = Tr
 
 
 def predict_questions(
-    spark: SparkSession, df: DataFrame, model: mo.LinearModel, lex: Lexicon, key: str, clean_markup: bool = True
+    spark: SparkSession, df: DataFrame, model: mo.LinearModel, lex: Lexicon, key: str, clean_markup: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Tag a (key, question) frame row by row: (key, tags, margins); a null question gets null tags.
+    """Tag a (key, question, *carry) frame row by row: (key, *carry, tags, margins); a null question gets null tags.
 
     Normalising, weighting and scoring are all per row, so the frame keeps its
     partitioning and nothing is shuffled.
     """
-    normed = normalized_request_text(df.select(key, "question"), lex, clean_markup)
+    normed = normalized_request_text(df.select(key, "question", *carry), lex, clean_markup)
     normed = normed.withColumn("__ok", F.col("question").isNotNull())
-    scored = mo.score_texts(normed, model, key, "norm_text", carry=("__ok",))
+    scored = mo.score_texts(normed, model, key, "norm_text", carry=("__ok", *carry))
     tags = F.when(F.col("__ok"), mo.predicted_tags(F.col("margins"), model.classes))
-    return scored.select(key, tags.alias("tags"), F.when(F.col("__ok"), F.col("margins")).alias("margins"))
+    return scored.select(key, *carry, tags.alias("tags"), F.when(F.col("__ok"), F.col("margins")).alias("margins"))
 
 
 # ------------------------------------------------------------------ requests

@@ -7,14 +7,12 @@ top-k per group by window over pre-aggregated counts.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import tags as tf
 from ..operators import select as se
-from ..operators import tags as tg
+from ..operators.ranking import with_place
 from . import pipeline as pl
 from .workspace import workspace
 
@@ -35,28 +33,25 @@ def tag_counts_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rising_tags(spark: SparkSession, folder: str) -> DataFrame:
-    counts = tag_counts_by_month(spark, folder)
-    recent_months = [dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1)]
-    prior_months = [dt.date(2023, 8, 1), dt.date(2023, 9, 1), dt.date(2023, 10, 1)]
-    agg = counts.groupBy("tag").agg(
-        F.sum(F.when(F.col("month").isin(recent_months), F.col("n_questions")).otherwise(0)).alias("recent"),
-        F.sum(F.when(F.col("month").isin(prior_months), F.col("n_questions")).otherwise(0)).alias("prior"),
-    )
-    agg = agg.where("recent > 0 OR prior > 0").withColumn(
-        "growth", (F.col("recent") + 1) / (F.col("prior") + 1)
+    """All tags used lately, by growth: the three months up to the reference date against the three before."""
+    this = F.lit(workspace(spark, folder).params.as_of.replace(day=1))
+    used = lambda first, last: F.sum(
+        F.when(F.col("month").between(F.add_months(this, first), F.add_months(this, last)), F.col("n_questions")).otherwise(0)
     )
-    w = Window.orderBy(F.desc("growth"), F.desc("recent"), F.asc("tag"))
-    # The ranked set is one row per tag used in six months: small by nature.
-    return agg.select("tag", F.col("recent").cast("long"), F.col("prior").cast("long"), "growth", F.row_number().over(w).cast("int").alias("rank"))
+    agg = tag_counts_by_month(spark, folder).groupBy("tag").agg(used(-2, 0).alias("recent"), used(-5, -3).alias("prior"))
+    grown = agg.where("recent > 0 OR prior > 0").withColumn("growth", (F.col("recent") + 1) / (F.col("prior") + 1))
+    ranked = with_place(grown, [F.desc("growth"), F.desc("recent"), F.asc("tag")])
+    return ranked.select("tag", F.col("recent").cast("long"), F.col("prior").cast("long"), "growth", F.col("rank").cast("int"))
 
 
-def _kept_ids(ws) -> DataFrame:
-    return pl.passing_current_rows(ws.questions(), ws.params).select("question_id", F.lit(1).alias("kept"))
+def _kept(p: pl.Params) -> F.Column:
+    """1 for a current version that the snapshot holds, else null."""
+    return F.when(se.is_good(p.answers_above, p.score_above) & se.is_recent(p.as_of, p.days), 1)
 
 
 def answered_rate_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, folder)
-    cur = ws.current("tags", "answer_count", "score").join(_kept_ids(ws), "question_id", "left")
+    cur = ws.current("tags", "answer_count", "score", "creation_date").withColumn("kept", _kept(ws.params))
     qt = _question_tags(cur, "answer_count", "score", "kept")
     agg = qt.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_questions"),
@@ -70,23 +65,25 @@ def answered_rate_by_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_askers(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty askers with the most questions; one pass counts each asker's questions and everyone's."""
     ws = workspace(spark, folder)
-    cur = ws.current("owner_user_id", "answer_count").join(_kept_ids(ws), "question_id", "left")
-    total = cur.count()
-    per = cur.where(F.col("owner_user_id").isNotNull()).groupBy("owner_user_id").agg(
+    cur = ws.current("owner_user_id", "answer_count", "score", "creation_date").withColumn("kept", _kept(ws.params))
+    per = cur.rollup("owner_user_id").agg(
+        F.grouping("owner_user_id").alias("everyone"),
         F.count(F.lit(1)).alias("n_questions"),
         F.count(F.when(F.col("answer_count") > 0, 1)).alias("n_answered"),
         F.count("kept").alias("n_kept"),
     )
-    top = per.orderBy(F.desc("n_questions"), F.asc("owner_user_id")).limit(20)
-    w = Window.orderBy(F.desc("n_questions"), F.asc("owner_user_id"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
+    order = [F.desc("n_questions"), F.asc("owner_user_id")]
+    top = per.where("everyone = 1 OR owner_user_id IS NOT NULL").orderBy(F.desc("everyone"), *order).limit(21)
+    total = F.max(F.when(F.col("everyone") == 1, F.col("n_questions"))).over(Window.partitionBy())
+    return top.withColumn("total", total).where("everyone = 0").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "owner_user_id",
         "n_questions",
         "n_answered",
         "n_kept",
-        (F.col("n_questions") / F.lit(total)).alias("share"),
+        (F.col("n_questions") / F.col("total")).alias("share"),
     )
 
 
@@ -111,20 +108,19 @@ def request_volume_by_client_hour(spark: SparkSession, folder: str) -> DataFrame
     return agg.withColumn("valid_share", F.col("n_valid") / F.col("n_requests"))
 
 
-def predicted_tag_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
-    from .model_jobs import predict_tags_cleaned
+def predicted_tag_volume_daily(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Requests per day and predicted tag, and their share of the day's valid requests.
 
-    ws = workspace(spark, folder)
-    pred = predict_tags_cleaned(spark, folder)
-    req = ws.parsed_requests().select("request_id", "valid", F.to_date("received_at").alias("day"))
-    scored = req.join(pred, "request_id")
-    valid_per_day = scored.where("valid").groupBy("day").agg(F.count(F.lit(1)).alias("n_valid"))
-    per_tag = scored.where("valid").select("day", F.explode("tags").alias("tag")).groupBy("day", "tag").agg(
-        F.count(F.lit(1)).alias("n_requests")
-    )
-    return per_tag.join(valid_per_day, "day").select(
-        "day", "tag", "n_requests", (F.col("n_requests") / F.col("n_valid")).alias("share")
-    )
+    Every request is scored once.  Beside its tags each valid one also counts for a null tag,
+    whose count is the day's number of valid requests.
+    """
+    from .model_jobs import scored_requests
+
+    scored = scored_requests(spark, folder, "fixed", model_path, carry=("received_at",)).where("tags IS NOT NULL")
+    day, no_tag = F.to_date("received_at").alias("day"), F.array(F.lit(None).cast("string"))
+    n = scored.select(day, F.explode(F.concat(no_tag, "tags")).alias("tag")).groupBy("day", "tag").agg(F.count("*").alias("n_requests"))
+    valid = F.max(F.when(F.col("tag").isNull(), F.col("n_requests"))).over(Window.partitionBy("day"))
+    return n.withColumn("share", F.col("n_requests") / valid).where("tag IS NOT NULL")
 
 
 def _top_tag_scores(ws) -> DataFrame:
@@ -179,23 +175,12 @@ def new_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return per.select("month", "n_new", F.sum("n_new").over(w).cast("long").alias("n_total"))
 
 
-def approx_distinct_tags_by_month(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct tags per month from mergeable HyperLogLog sketches.
-
-    Months whose estimate is below ``exact_below`` are counted exactly in a
-    second, filtered pass: their distinct (month, tag) pairs are few by
-    definition, so small months are exact and large ones cost one sketch each.
-    """
+def approx_distinct_tags_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tags per month from mergeable theta sketches: exact up to 16,000 tags, then within a few percent."""
     cur = workspace(spark, folder).current("tags", "creation_date")
     qt = cur.select(_month("creation_date").alias("month"), F.explode(tf.split_tags(F.col("tags"))).alias("tag"))
-    est = qt.groupBy("month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", 14)).cast("long").alias("n_tags_est"))
-    est = est.persist()
-    # One row per calendar month: a short list.
-    small = [r["month"] for r in est.where(F.col("n_tags_est") < exact_below).select("month").collect()]
-    if not small:
-        return est
-    exact = qt.where(F.col("month").isin(small)).groupBy("month").agg(F.count_distinct("tag").alias("exact"))
-    return est.join(exact, "month", "left").select("month", F.coalesce("exact", "n_tags_est").alias("n_tags_est"))
+    sketch = F.theta_sketch_agg(F.concat(F.lit("#"), "tag"), 14)  # a sketch leaves out empty strings
+    return qt.groupBy("month").agg(F.theta_sketch_estimate(sketch).cast("long").alias("n_tags_est"))
 
 
 def approx_top_terms(spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.00005) -> DataFrame:
@@ -225,11 +210,38 @@ def request_latency_by_client_day(spark: SparkSession, folder: str) -> DataFrame
     dropped as late.
     """
     req = workspace(spark, folder).requests().dropDuplicates(["request_id"]).where(F.col("sent_at").isNotNull())
-    lag = F.col("received_at").cast("double") - F.col("sent_at").cast("double")
-    rows = req.select("client_id", F.to_date("received_at").alias("day"), lag.alias("lag"))
-    return rows.groupBy("client_id", "day").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("p50_lag_seconds"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").alias("p95_lag_seconds"),
-        F.count(F.when(F.col("lag") > 3600, 1)).alias("n_late"),
+    lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1_000_000
+    return lag_percentiles(req.select("client_id", F.to_date("received_at").alias("day"), lag.alias("lag")))
+
+
+def lag_percentiles(lags: DataFrame) -> DataFrame:
+    """n_requests, p50_lag_seconds, p95_lag_seconds and n_late for each (client_id, day) of ``lags``.
+
+    A busy client's lags are never together in one task: they are counted by value, then by
+    whole second; only the seconds that hold a percentile are looked into, and a second has
+    at most a million values.
+    """
+    key = ["client_id", "day"]
+    values = lags.groupBy(*key, "lag").agg(F.count("*").alias("n")).withColumn("second", F.floor("lag"))
+    late = F.sum(F.when(F.col("lag") > 3600, F.col("n")).otherwise(0)).alias("late")
+    seconds = values.groupBy(*key, "second").agg(F.sum("n").alias("n"), late)
+    of_day = Window.partitionBy(*key)
+    counted = seconds.select(
+        *key,
+        "second",
+        (F.sum("n").over(of_day.orderBy("second")) - F.col("n")).alias("before"),
+        F.col("n").alias("here"),
+        F.sum("n").over(of_day).alias("n_requests"),
+        F.sum("late").over(of_day).alias("n_late"),
+    )
+    wanted = counted.withColumn("q", F.explode(F.array(F.lit(0.5), F.lit(0.95))))
+    wanted = wanted.withColumn("place", F.ceil(F.col("q") * F.col("n_requests")) - F.col("before")).where("place > 0 AND place <= here")
+    in_second = Window.partitionBy(*key, "second", "q").orderBy("lag")
+    reached = values.join(wanted, [*key, "second"]).withColumn("up_to", F.sum("n").over(in_second)).where("up_to >= place")
+    percentile = lambda q: F.min(F.when(F.col("q") == q, F.col("lag")))
+    return reached.groupBy(*key).agg(
+        F.max("n_requests").alias("n_requests"),
+        percentile(0.5).alias("p50_lag_seconds"),
+        percentile(0.95).alias("p95_lag_seconds"),
+        F.max("n_late").alias("n_late"),
     )

@@ -168,7 +168,12 @@ def _slug(folder: str) -> str:
 
 
 def input_version(spark: SparkSession, folder: str) -> str:
-    """A hash of the source tables' file names, sizes and times: results are shared only while it is the same."""
+    """A hash of the source tables' file names, sizes and times: results are shared only while it is the same.
+
+    A catalog table may change unseen, so with one nothing is shared.
+    """
+    if spark.conf.get(pl.QUESTIONS_CONF, None):
+        return new_id()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(folder, SOURCES))
     seen = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{seen[0]}-{(seen[1] or 0) % 2**64:016x}"
@@ -177,10 +182,11 @@ def input_version(spark: SparkSession, folder: str) -> str:
 def workspace(spark: SparkSession, folder: str) -> Workspace:
     prepare(spark)
     version = input_version(spark, folder)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), version)
+    params = pl.session_params(spark)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), version, params)
     with _LOCK:
         ws = _SPACES.get(key)
         if ws is None or ws.spark is not spark:
-            ws = Workspace(spark, folder, version=version)
+            ws = Workspace(spark, folder, params, version)
             _SPACES[key] = ws
         return ws
