@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tagwright.llm import chat, minhash, passages, perplexity, relevance, rules, simhash
 
@@ -122,6 +123,17 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert perplexity.quality_by_perplexity(docs, labels.limit(0)).where("kept").count() == len(texts) - 2
 
 
+def test_trusted_sample_is_drawn_by_hash_in_each_language(spark):
+    lang = F.when(F.col("id") % 5 > 0, "en").when(F.col("id") % 10 == 0, "de")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.col("id").cast("string").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    by_language = {}
+    for r in docs.orderBy(F.xxhash64("doc_id")).collect():
+        by_language.setdefault(r["lang"], []).append(r["text"])
+    got = [r["text"] for r in perplexity.trusted_sample(docs, labels, 70).collect()]
+    assert sorted(got) == sorted(t for texts in by_language.values() for t in texts[:70])
+
+
 def test_kneser_ney_shares_sum_to_one():
     draw = np.random.default_rng(1)
     counts = draw.poisson(0.3, 6**3).astype(np.float32)
