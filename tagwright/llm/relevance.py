@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
@@ -16,10 +17,12 @@ COMMON = 2048
 PRIOR = 100.0
 MEMORY = 500_000
 FIRST_HASH = 1 << 62
+#: Words whose pairs one task holds at a time, about.
+GROUP = 2_000_000
 
 
-def common_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts, ties by name."""
+def common_words(docs: DataFrame, size: int) -> tuple[list[str], int, int]:
+    """The ``size`` most frequent words of all texts, ties by name; how many words there are, and how many different ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -35,8 +38,11 @@ def common_words(docs: DataFrame, size: int) -> list[str]:
                     seen.clear()
         yield counted()
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    path = new_work_dir(docs.sparkSession, "words")
+    docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    total, different = counts.agg(F.sum("n"), F.count("*")).first()
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()], total or 0, different
 
 
 class WordNumbers(dict):
@@ -54,55 +60,118 @@ class WordNumbers(dict):
         return value
 
 
-def read_words(texts: pa.Array, numbers: WordNumbers, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all words of a batch: their numbers, their pairs with the word before, and the place of their text.
-
-    In pairs, 0 stands for every word that is not common, and for a text's beginning.
-    """
+def read_words(texts: pa.Array, numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words of a batch: their numbers, those of the words before (0 where a text begins), and the place of their text."""
     found = [np.array(list(map(numbers.__getitem__, (t.as_py() or "").split())), np.int64) for t in texts]
     words = np.concatenate(found) if found else np.zeros(0, np.int64)
     text = np.repeat(np.arange(len(found)), np.array([len(x) for x in found], np.int64))
-    known = np.where(words < FIRST_HASH, words, 0)
-    before = np.where(np.diff(text, prepend=-1) == 0, np.roll(known, 1), 0)
-    return words, before * common + known, text
+    return words, np.where(np.diff(text, prepend=-1) == 0, np.roll(words, 1), 0), text
+
+
+def cells(before: np.ndarray, words: np.ndarray, common: int) -> np.ndarray:
+    """Places of pairs in the table of common words, whose last row and column stand for all other words."""
+    return np.minimum(before, common) * (common + 1) + np.minimum(words, common)
 
 
-def count_words(docs: DataFrame, frequent: list[str], common: int) -> DataFrame:
-    """(item, in_target, in_all) of docs (text, is_target): an item is a pair of common words or the hash of another word."""
+def count_common(docs: DataFrame, frequent: list[str], common: int) -> np.ndarray:
+    """Counts of ``cells`` in the target and in all of docs (text, is_target)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers(shared.value)
         for batch in batches:
-            words, pairs, text = read_words(batch.column(0), numbers, common)
+            words, before, text = read_words(batch.column(0), numbers)
             target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)[text]
-            other = words >= FIRST_HASH
-            item, at = np.unique(np.concatenate([pairs, words[other]]), return_inverse=True)
-            n = [np.bincount(x, minlength=len(item)) for x in (at[np.concatenate([target, target[other]])], at)]
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in (item, *n)], names=["item", "in_target", "in_all"])
+            cell, at = np.unique(cells(before, words, common), return_inverse=True)
+            n = [np.bincount(x, minlength=len(cell)) for x in (at[target], at)]
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in (cell, *n)], names=["cell", "in_target", "in_all"])
 
-    counts = docs.select("text", "is_target").mapInArrow(count, "item long, in_target long, in_all long")
-    return counts.groupBy("item").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
+    found = docs.select("text", "is_target").mapInArrow(count, "cell long, in_target long, in_all long")
+    sums = found.groupBy("cell").agg(F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all")).toArrow()
+    counts = np.zeros((2, (common + 1) ** 2))
+    for row, name in zip(counts, ("in_target", "in_all")):
+        row[sums["cell"].to_numpy()] = sums[name].to_numpy()
+    return counts.reshape(2, common + 1, common + 1)
 
 
-def pair_losses(counts: np.ndarray, size: float, common: int) -> np.ndarray:
-    """-log p(word | word before) of each pair, its counts first scaled to ``size`` in all.
+def common_losses(counts: np.ndarray, different: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the table of common words knows of -log p(word | word before), and each common word's share of all words.
 
-    A word's pairs are smoothed with ``PRIOR`` more words drawn from single-word shares.
+    p is (n(before, word) + PRIOR * share(word)) / (n(before) + PRIOR).  For a pair with another
+    word the table has the parts that depend on a common word before; ``other_losses`` adds the rest.
     """
-    pairs = counts.reshape(common, common) * (size / max(counts.sum(), 1.0))
-    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + common)
-    return -np.log((pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float32).ravel()
+    share = (counts.sum(axis=0) + 1) / max(counts.sum() + different, 1)
+    losses = np.log(counts.sum(axis=1, keepdims=True) + PRIOR) - np.log(counts + PRIOR * share)
+    losses[:, -1] = np.log(counts.sum(axis=1) + PRIOR)
+    losses[-1] = 0
+    return losses.astype(np.float32).ravel(), share
 
 
-def other_losses(counts: DataFrame, scale: float) -> DataFrame:
-    """(item, own, general): -log p(word | not a common word) under both models, with one more count for every word."""
-    n, own, general = counts.agg(F.count("*"), F.sum("in_target"), F.sum("in_all")).first()
+def deal_others(docs: DataFrame, frequent: list[str], n_groups: int) -> DataFrame:
+    """Every pair with a word that is not common, packed by batch of texts and group.
 
-    def loss(count: str, total: int | None, scale: float):
-        return F.log(F.lit(float((total or 0) * scale + n))) - F.log(F.col(count) * F.lit(scale) + 1)
+    All pairs that end in such a word are in one group, and so are those of it and a common
+    word after it.  ``place`` has the pair's text in ``docs``, whether the text ends there and whether it is target text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    return counts.select("item", loss("in_target", own, 1.0).alias("own"), loss("in_all", general, scale).alias("general"))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers(shared.value)
+        for batch in batches:
+            words, before, text = read_words(batch.column(1), numbers)
+            target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)[text]
+            flags = 2 * (np.diff(text, append=-1) != 0) + target
+            other = np.flatnonzero(np.maximum(words, before) >= FIRST_HASH)
+            words, before, text, flags = (x[other] for x in (words, before, text, flags))
+            group = np.where(words >= FIRST_HASH, words, before) % n_groups
+            order = np.lexsort((words, group))
+            starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+            rows = []
+            for part in np.split(order, starts[1:]) if len(order) else []:
+                own, at = np.unique(text[part], return_inverse=True)
+                place = (4 * at + flags[part]).astype(np.int32)
+                rows.append((int(group[part[0]]), own, words[part].tobytes(), before[part].tobytes(), place.tobytes()))
+            if rows:
+                group, own, *packed = zip(*rows)
+                ends = np.cumsum([0, *map(len, own)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), batch.column(0).take(pa.array(np.concatenate(own))))
+                columns = [pa.array(group, pa.int64()), ids, *(pa.array(x, pa.binary()) for x in packed)]
+                yield pa.record_batch(columns, names=["group", "docs", "words", "before", "place"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "is_target").mapInArrow(
+        deal, f"group long, docs array<{kind}>, words binary, before binary, place binary"
+    )
+
+
+def other_losses(pairs: DataFrame, shares: list[np.ndarray], scales: list[float], sizes: list[float]) -> DataFrame:
+    """(doc_id, n_words, own, general): what the pairs of ``deal_others`` add to their texts' losses; n_words is 0."""
+    shared = pairs.sparkSession.sparkContext.broadcast(shares)
+
+    def add(table: pa.Table) -> pa.Table:
+        ids = table["docs"].combine_chunks()
+        words, before, place = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("words", np.int64), ("before", np.int64), ("place", np.int32))
+        )
+        n_docs = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+        n_pairs = pc.binary_length(table["place"]).to_numpy() // 4
+        doc = (place >> 2) + np.repeat(np.cumsum(n_docs) - n_docs, n_pairs)
+        order = np.lexsort((before, words))
+        words, before, place, doc = (x[order] for x in (words, before, place, doc))
+        new = np.diff(words, prepend=-1) != 0
+        word, pair = np.cumsum(new) - 1, np.cumsum(new | (np.diff(before, prepend=-1) != 0)) - 1
+        other, goes_on = words >= FIRST_HASH, place & 2 == 0
+        sums = []
+        for weight, share, scale, size in zip((place & 1, np.ones(len(place))), shared.value, scales, sizes):
+            n, n_before = (np.bincount(word, x)[word] * scale for x in (weight, weight * goes_on))
+            own = np.where(other, (n + 1) / size, share[np.where(other, 0, words)])
+            losses = np.where(other & goes_on, np.log(n_before + PRIOR), 0) - np.log(np.bincount(pair, weight)[pair] * scale + PRIOR * own)
+            sums.append(np.bincount(doc, losses, int(n_docs.sum())))
+        docs = ids.flatten()
+        return pa.table([docs, pa.array(np.zeros(len(docs), np.int64)), *map(pa.array, sums)], names=["doc_id", "n_words", "own", "general"])
+
+    kind = pairs.schema["docs"].dataType.elementType.simpleString()
+    return pairs.groupBy("group").applyInArrow(add, f"doc_id {kind}, n_words long, own double, general double")
 
 
 def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) -> DataFrame:
@@ -110,13 +179,14 @@ def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) ->
 
     ``target`` names the doc_ids of target text.  Two models with one vocabulary, every
     word of ``docs``, are trained on the target texts and on all texts.  Each predicts a
-    word from the one before it; the words beyond the ``common - 1`` most frequent ones share
-    one place there, and are then told apart by their own frequencies.  The corpus counts
-    are scaled to the size of the target, so that both models are smoothed alike.
+    word from the one before it by the counts of all pairs, smoothed with ``PRIOR`` more words
+    drawn from single-word shares.  The corpus counts are scaled to the size of the target, so
+    that both models are smoothed alike.
 
-    The pairs of common words are a table of fixed size that every task holds.  The other words
-    grow with the corpus: they stay distributed, and texts meet them in a join with one row per
-    word and batch of texts.  None of them makes more than one in ``common`` of all words.
+    The pairs of the ``common - 1`` most frequent words are a table of fixed size that every task
+    holds.  All other pairs grow with the corpus: they stay distributed, in groups by their
+    rarer word, where they are counted and their losses added up by text.  ``common`` does not
+    change the result.
 
     Losses are means per word.  Rows with the same doc_id, or with none, are scored
     together as one document.  A document without words has null losses; without any
@@ -124,46 +194,28 @@ def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) ->
     """
     spark = docs.sparkSession
     prepare(spark)
-    frequent = common_words(docs, common - 1)
+    frequent, total, different = common_words(docs, common - 1)
     chosen = target.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    path = new_work_dir(spark, "word-counts")
-    count_words(marked, frequent, common).write.parquet(path)
-    counts = spark.read.parquet(path)
-
-    found = counts.where(F.col("item") < common**2).toArrow()
-    pairs = np.zeros((2, common**2))
-    for row, name in zip(pairs, ("in_target", "in_all")):
-        row[found["item"].to_numpy()] = found[name].to_numpy()
-    size, total = pairs.sum(axis=1)
-    model = spark.sparkContext.broadcast((frequent, *(pair_losses(x, size, common) for x in pairs)))
-    others = other_losses(counts.where(F.col("item") >= FIRST_HASH), float(size / max(total, 1.0)))
+
+    counts = count_common(marked, frequent, common)
+    scales = [1.0, float(counts[0].sum() / max(total, 1))]
+    tables, shares = zip(*(common_losses(n * scale, different) for n, scale in zip(counts, scales)))
+    sizes = [float(n.sum() * scale + different) for n, scale in zip(counts, scales)]
+    model = spark.sparkContext.broadcast((frequent, *tables))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the losses of its pairs, and one for each other word with the texts it is in."""
         frequent, own, general = model.value
         numbers = WordNumbers(frequent)
-        names = ["item", "docs", "n_words", "own", "general"]
         for batch in batches:
-            ids, n = batch.column(0), batch.num_rows
-            words, pairs, text = read_words(batch.column(1), numbers, common)
-            sums = [np.bincount(text, minlength=n), *(np.bincount(text, x[pairs], n).astype(np.float64) for x in (own, general))]
-            each = pa.ListArray.from_arrays(pa.array(np.arange(n + 1), pa.int32()), ids)
-            yield pa.record_batch([pa.array(-1 - np.arange(n)), each, *(pa.array(x) for x in sums)], names=names)
-            other = np.flatnonzero(words >= FIRST_HASH)
-            other = other[np.argsort(words[other], kind="stable")]
-            item, start = np.unique(words[other], return_index=True)
-            where = pa.ListArray.from_arrays(pa.array(np.append(start, len(other)), pa.int32()), ids.take(pa.array(text[other])))
-            zeros = np.zeros(len(item))
-            yield pa.record_batch([pa.array(item), where, pa.array(zeros.astype(np.int64)), pa.array(zeros), pa.array(zeros)], names=names)
+            words, before, text = read_words(batch.column(1), numbers)
+            cell, n = cells(before, words, common), batch.num_rows
+            sums = [np.bincount(text, minlength=n), *(np.bincount(text, x[cell], n).astype(np.float64) for x in (own, general))]
+            yield pa.record_batch([batch.column(0), *map(pa.array, sums)], names=["doc_id", "n_words", "own", "general"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text").mapInArrow(score, f"item long, docs array<{kind}>, n_words long, own double, general double")
-    met = parts.alias("p").join(others.hint("merge").alias("o"), "item", "left")
-    losses = met.select(
-        F.explode("docs").alias("doc_id"), "n_words",
-        F.coalesce("o.own", "p.own").alias("own"), F.coalesce("o.general", "p.general").alias("general"),
-    )
-    sums = losses.groupBy("doc_id").agg(*(F.sum(x).alias(x) for x in ("n_words", "own", "general")))
+    known = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, own double, general double")
+    others = other_losses(deal_others(marked, frequent, 1 + total // GROUP), list(shares), scales, sizes)
+    sums = known.union(others).groupBy("doc_id").agg(*(F.sum(x).alias(x) for x in ("n_words", "own", "general")))
     means = [F.try_divide(F.col(x), F.col("n_words")).alias(name) for x, name in (("own", "target_loss"), ("general", "corpus_loss"))]
     return sums.select("doc_id", "n_words", *means).withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))

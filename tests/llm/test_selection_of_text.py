@@ -155,28 +155,28 @@ def test_relevance_ranks_held_out_target_text_first(spark):
     assert score[100] is None and len(got) == len(texts)
 
 
-def test_relevance_equals_brute_force(spark):
-    common, texts = 8, ODD + [words(i, 40, 50) for i in range(30)] + [None]
+@pytest.mark.parametrize("common, group", [(8, 2_000_000), (8, 300), (1000, 300)])
+def test_relevance_equals_brute_force(spark, monkeypatch, common, group):
+    monkeypatch.setattr(relevance, "GROUP", group)
+    texts = ODD + [words(i, 40, 50) for i in range(30)] + [None]
     docs = table(spark, texts).union(table(spark, texts).where("doc_id in (1, 10)"))
     got = {r.doc_id: r for r in relevance.score_relevance(docs, spark.range(5, 20).toDF("doc_id"), common).collect()}
     every = [(i, (t or "").split()) for i, t in enumerate(texts)] + [(i, (texts[i] or "").split()) for i in (1, 10)]
-    n = Counter(w for _, t in every for w in t)
-    known = {w: i for i, w in enumerate(sorted(n, key=lambda w: (-n[w], w))[: common - 1], 1)}
+    different = len({w for _, t in every for w in t})
     size = [sum(len(t) for i, t in every if i in chosen) for chosen in (range(5, 20), range(len(texts)))]
 
     def model(chosen, scale):
-        runs = [(0, *(known.get(w, 0) for w in t)) for i, t in every if i in chosen]
-        pairs = Counter(p for r in runs for p in zip(r, r[1:]))
-        other = Counter(w for i, t in every if i in chosen for w in t if w not in known)
-
-        def loss(a, w):
-            b = known.get(w, 0)
-            share = (scale * sum(c for p, c in pairs.items() if p[1] == b) + 1) / (scale * sum(pairs.values()) + common)
-            total = scale * sum(c for p, c in pairs.items() if p[0] == a)
-            found = -np.log((scale * pairs[a, b] + relevance.PRIOR * share) / (total + relevance.PRIOR))
-            return found if b else found - np.log((scale * other[w] + 1) / (scale * sum(other.values()) + len(n) - len(known)))
-
-        return lambda t: np.mean([loss(known.get(a, 0), w) for a, w in zip([None, *t], t)])
+        pairs = Counter(p for i, t in every if i in chosen for p in zip([None, *t], t))
+        before, word = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            before[a] += n * scale
+            word[b] += n * scale
+
+        def loss(a, b):
+            share = (word[b] + 1) / (sum(word.values()) + different)
+            return -np.log((scale * pairs[a, b] + relevance.PRIOR * share) / (before[a] + relevance.PRIOR))
+
+        return lambda t: np.mean([loss(a, b) for a, b in zip([None, *t], t)])
 
     own, general = model(range(5, 20), 1.0), model(range(len(texts)), size[0] / size[1])
     assert set(got) == set(range(len(texts)))
