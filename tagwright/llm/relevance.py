@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from tagwright.llm.passages import _tidy_shuffles
 from tagwright.session import new_work_dir, prepare
 
 COMMON = 2048
@@ -194,11 +195,13 @@ def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) ->
     """
     spark = docs.sparkSession
     prepare(spark)
-    frequent, total, different = common_words(docs, common - 1)
+    with _tidy_shuffles(spark):
+        frequent, total, different = common_words(docs, common - 1)
     chosen = target.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
 
-    counts = count_common(marked, frequent, common)
+    with _tidy_shuffles(spark):
+        counts = count_common(marked, frequent, common)
     scales = [1.0, float(counts[0].sum() / max(total, 1))]
     tables, shares = zip(*(common_losses(n * scale, different) for n, scale in zip(counts, scales)))
     sizes = [float(n.sum() * scale + different) for n, scale in zip(counts, scales)]
