@@ -123,6 +123,18 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert perplexity.quality_by_perplexity(docs, labels.limit(0)).where("kept").count() == len(texts) - 2
 
 
+def test_quality_rejects_runs_of_rare_characters(spark):
+    # Invented junk; trusted text has more kinds of characters than most, digits and capitals among the rare ones.
+    draw = random.Random(2)
+    rare = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZäöüßéèêàçñ¿¡«»%&/()=?!;:,.-+*#@"
+    good = [words(i, 150) + " " + "".join(draw.choices(rare, k=12)) for i in range(60)]
+    scripts = ["0123456789", "的一是不了人我在有他", "абвгдежзиклмнопрст", "%&/()=?!;:+*#@", "☃☂★☎♞♫"]
+    junk = ["".join(draw.choices(letters, k=600)) for letters in scripts]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in perplexity.quality_by_perplexity(table(spark, good + junk), labels).collect()}
+    assert sum(kept[i] for i in range(60)) >= 58 and not any(kept[60 + i] for i in range(len(junk)))
+
+
 def test_trusted_sample_is_drawn_by_hash_in_each_language(spark):
     lang = F.when(F.col("id") % 5 > 0, "en").when(F.col("id") % 10 == 0, "de")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.col("id").cast("string").alias("text"))
