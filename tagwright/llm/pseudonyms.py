@@ -17,21 +17,28 @@ ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What may hold personal data, by kind; each match is validated before it is replaced.
-CANDIDATES = re.compile(
+PATTERNS = (
     r"""
     (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?P<secret>(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])
-      | (?<=password=)[^\s"']{6,} | (?<=token\s=\s")[^\s"]{16,}(?="))
+      | (?<=(?i:password)=)[^\s"']{6,} | (?<=(?i:token)\s=\s")[^\s"]{16,}(?="))
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
   | (?P<date>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-]))
   | (?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d))
-  | (?P<phone>(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))
-    """,
-    re.VERBOSE,
+  | (?P<phone>(?<!\d)\+[1-9](?:[ ./-]?(?:\(\d+\)[ ]?)?\d){6,14}(?!\d)
+      | (?<![\d(])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))
+    """
 )
-MARKS = re.compile(r"[\d@]|password=|token = ")
+CANDIDATES = re.compile(PATTERNS, re.VERBOSE)
+#: The same, kind by kind.
+BY_KIND = {re.match(r"\(\?P<(\w+)>", x)[1]: re.compile(x, re.VERBOSE) for x in re.split(r"\s+(?:\| )?(?=\(\?P<)", PATTERNS) if x}
+MARKS = re.compile(r"[\d@]|(?i:password=|token\s=\s)")
+#: Country codes of one or two digits; all others have three.
+SHORT_CODES = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+#: Fewest and most digits after a country code.
+PHONE_LENGTHS = {"1": (10, 10), "7": (10, 10), "33": (9, 9), "34": (9, 9), "44": (9, 10), "49": (6, 11)}
 
 
 class Permutation:
@@ -89,16 +96,26 @@ def luhn(digits: str) -> int:
 
 def _card(text: str, permute: Permutation) -> str | None:
     digits = _only_digits(text)
-    if luhn(digits[:-1]) != int(digits[-1]):
+    if len(digits) < 13 or luhn(digits[:-1]) != int(digits[-1]):
         return None
     new = permute_characters(digits[:-1], permute, "card")
     return _refill(text, f"{new}{luhn(new)}")
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
+    """The country code stays, and so does a zero in brackets that is dialled only inside the country."""
     digits = _only_digits(text)
-    country, own = digits[:-10], digits[-10:]
-    return _refill(text, country + permute_characters(own, permute, "phone"))
+    country = ""
+    if text.startswith("+"):
+        short = SHORT_CODES.match(digits)
+        country = short[0] if short else digits[:3]
+        fewest, most = PHONE_LENGTHS.get(country, (6, 15 - len(country)))
+        country += "0" * ("(0)" in text)
+        if not fewest <= len(digits) - len(country) <= most:
+            return None
+    elif len(digits) != 10:
+        return None
+    return _refill(text, country + permute_characters(digits[len(country) :], permute, "phone"))
 
 
 def _address(text: str, permute: Permutation) -> str | None:
@@ -168,19 +185,35 @@ KINDS = {
 }
 
 
+def _replace_at(text: str, start: int, permute: Permutation) -> tuple[str, int] | None:
+    """The pseudonym of what begins at ``start``, and where that ends.
+
+    Cards and phone numbers may be followed by other numbers: if all digits together are not
+    valid, the last ones are left out, group by group.
+    """
+    for kind, pattern in BY_KIND.items():
+        if match := pattern.match(text, start):
+            ends = [x.end() for x in re.finditer(r"\d+", match[0])][::-1] if kind in ("card", "phone") else [len(match[0])]
+            for end in ends:
+                new = KINDS[kind](match[0][:end], permute)
+                if new is not None:
+                    return new, start + end
+    return None
+
+
 def pseudonymise(text: str, permute: Permutation) -> tuple[str, int]:
     """The text with its personal data replaced, and how many values were."""
     if not MARKS.search(text):
         return text, 0
-    n = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal n
-        new = KINDS[match.lastgroup](match[0], permute)
-        n += new is not None
-        return match[0] if new is None else new
-
-    return CANDIDATES.sub(replace, text), n
+    out, n, done, at = [], 0, 0, 0
+    while match := CANDIDATES.search(text, at):
+        found = _replace_at(text, match.start(), permute)
+        at = match.start() + 1
+        if found:
+            out += text[done : match.start()], found[0]
+            done = at = found[1]
+            n += 1
+    return "".join(out) + text[done:], n
 
 
 def pseudonyms(text: Column, key: str) -> Column:
