@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tagwright.session import prepare
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
+#: The description of the same tokenizer, with the tokens added to its vocabulary.
+DESCRIPTION = "byte_bpe_50k.json"
 ID_BYTES = 4
 GROUP = 10_000
 #: Documents packed together when their ids travel along.
@@ -31,8 +34,12 @@ NOT_PLAIN = r"[^\t\n\r -~À-ɏ]"
 class Encoder(dict):
     """Token ids of text pieces, as little-endian 32-bit numbers; remembers recent pieces."""
 
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, DESCRIPTION), encoding="utf-8") as description:
+            added = {t["content"]: t["id"] for t in json.load(description)["added_tokens"]}
+        self.added = {token: id_.to_bytes(ID_BYTES, "little") for token, id_ in added.items()}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
+        with open(os.path.join(folder, TOKENIZER), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.plain, self.any, self.odd = re.compile(PLAIN_PIECES), regex.compile(PIECES), re.compile(NOT_PLAIN)
@@ -44,6 +51,11 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Ids of a text; the tokenizer's added tokens are cut out first and have their own."""
+        parts = self.cuts.split(text) if self.cuts else [text]
+        return b"".join(self.added[part] if i % 2 else self._encode_ordinary(part) for i, part in enumerate(parts))
+
+    def _encode_ordinary(self, text: str) -> bytes:
         pieces = (self.any if self.odd.search(text) else self.plain).findall(text)
         return b"".join(map(self.__getitem__, pieces))
 
@@ -52,12 +64,12 @@ def token_ids(text: Column, end_id: int, tokenizer_dir: str | None = None) -> Co
     """Binary column: the ids of each text (null: empty) and then ``end_id``, 32-bit little-endian.
 
     ``tokenizer_dir`` (default: TOKENIZER_DIR in the tasks' environment) holds the
-    tokenizer's ranks.  Special tokens' names in a text are ordinary text.
+    tokenizer's ranks and description.  Names of its added tokens in a text become those tokens.
     """
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+        encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         end = end_id.to_bytes(ID_BYTES, "little")
         for texts in batches:
             yield pd.Series([encoder.encode(t or "") + end for t in texts], dtype=object)
