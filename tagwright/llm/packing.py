@@ -14,15 +14,14 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagwright.session import prepare
+from tagwright.session import new_work_dir, prepare
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 #: The description of the same tokenizer, with the tokens added to its vocabulary.
 DESCRIPTION = "byte_bpe_50k.json"
 ID_BYTES = 4
+#: Pieces packed together, about.
 GROUP = 10_000
-#: Documents packed together when their ids travel along.
-GROUP_WITH_IDS = 2_500
 MEMORY = 250_000
 #: How byte-level BPE splits a text, as the tokenizer's description states it.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -194,23 +193,29 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bin_, offset
 
 
-def pack(pieces: DataFrame, capacity: int, n_groups: int) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (doc_id, piece, length from 1 to capacity, ...).
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add sequence_id and offset to ``pieces`` (length from 1 to capacity, and any other columns).
 
-    Pieces are dealt by hash into ``n_groups`` groups that are packed side by side; what
-    groups lose against one packing of everything is at most their last bins.
+    The pieces are stored with a key for each row.  Only keys and lengths are dealt into groups
+    of about ``GROUP`` pieces, which are packed side by side; their places are then joined to
+    the stored rows.  So a task's memory depends neither on the lengths of documents nor on
+    their ids.  What groups lose against one packing of everything is at most their last bins.
     """
+    spark = pieces.sparkSession
+    prepare(spark)
+    path = new_work_dir(spark, "pieces")
+    pieces.withColumn("piece_key", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    n_groups = 1 + stored.count() // GROUP
 
     def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
+        rows = rows.sort_values(["length", "piece_key"], ignore_index=True)
         bins, offsets = pack_lengths(rows["length"].to_numpy(), capacity)
-        ids = bins * n_groups + group[0]
-        return rows.drop(columns="pack_group").assign(sequence_id=ids, offset=offsets)
+        return pd.DataFrame({"piece_key": rows["piece_key"], "sequence_id": bins * n_groups + group[0], "offset": offsets})
 
-    prepare(pieces.sparkSession)
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("pack_group").applyInPandas(place, f"{schema}, sequence_id long, offset long")
+    dealt = stored.select("piece_key", "length", F.pmod(F.xxhash64("piece_key"), F.lit(n_groups)).alias("pack_group"))
+    places = dealt.groupBy("pack_group").applyInPandas(place, "piece_key long, sequence_id long, offset long")
+    return stored.join(places, "piece_key").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
@@ -220,8 +225,4 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, token
     one piece that holds only the end token.  Repeated rows are packed like any others.
     """
     prepare(docs.sparkSession)
-    return pack(cut_documents(docs, capacity, end_id, tokenizer_dir), capacity, group_count(docs, GROUP_WITH_IDS))
-
-
-def group_count(docs: DataFrame, size: int = GROUP) -> int:
-    return 1 + docs.count() // size
+    return pack(cut_documents(docs, capacity, end_id, tokenizer_dir), capacity)

@@ -60,7 +60,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     packing.prepare(spark)
     pieces = packing.cut_documents(docs, CAPACITY, END_ID).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, CAPACITY, packing.group_count(docs))
+    return packing.pack(pieces, CAPACITY)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
