@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagwright.llm import chat, mixing, packing, passages, perplexity, pseudonyms, relevance, rules, simhash
+from tagwright.llm import (
+    chat, mixing, notices, packing, passages, perplexity, pseudonyms, relevance, retrieval, rules, simhash,
+)
 
 CAPACITY, END_ID = 1024, 2
 
@@ -68,3 +70,22 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = passages.remove_repeats(table(spark, folder, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return left.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return retrieval.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, and which it seems to carry judging by notices with small mistakes."""
+    found = notices.scan_licenses(table(spark, folder, "documents"))
+    base = F.transform("names", lambda x: x["label"])
+    starts = F.transform("names", lambda x: x["first_word"])
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"),
+        listed(F.concat(base, F.transform("notices", lambda x: x["label"]))).alias("labels"), "score",
+        F.col("notices").alias("spans"),
+    )
