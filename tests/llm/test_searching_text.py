@@ -115,7 +115,7 @@ def test_licenses_are_found_with_small_mistakes(spark):
     found = [[(x.label, x.first_word, x.last_word, x.errors) for x in r.notices] for r in got]
     assert found[0] == [("mit", 0, 4, 0)]
     assert found[1] == [("mit", 4, 5, 0), ("mit", 8, 9, 0)]
-    assert found[2] == [("apache", 0, 6, 1)]
+    assert found[2] == [("apache", 0, 7, 1)]
     assert found[3] == [("mit", 0, 15, 1)]
     assert found[4] == [("lgpl", 0, 4, 1)]
     assert found[5] == [] and found[7] == [("bsd", 3, 4, 1)] and found[8] == []
