@@ -146,13 +146,36 @@ def test_trusted_sample_is_drawn_by_hash_in_each_language(spark):
     assert sorted(got) == sorted(t for texts in by_language.values() for t in texts[:70])
 
 
-def test_kneser_ney_shares_sum_to_one():
-    draw = np.random.default_rng(1)
-    counts = draw.poisson(0.3, 6**3).astype(np.float32)
-    p = perplexity.kneser_ney(counts, letters=6, order=3).reshape(-1, 6)
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-5) and (p > 0).all()
-    longer = counts.reshape(36, 6)
-    assert all(p[i].argmax() == longer[i].argmax() for i in range(36) if longer[i].max() >= 3 and (longer[i] == longer[i].max()).sum() == 1)
+def test_losses_equal_a_plain_statement_of_kneser_ney():
+    texts = [words(i, 60) for i in range(30)] + ["é ñ 漢", "0"]
+    text = [("\n\n\n" + t).encode() for t in texts]
+    counts = {4: Counter(t[i : i + 4] for t in text for i in range(len(t) - 3))}
+    for length in (3, 2, 1):
+        counts[length] = Counter(g[1:] for g in counts[length + 1])
+    discounts = {}
+    for length, found in counts.items():
+        n1, n2, n3, n4 = (sum(n == i for n in found.values()) + 0.5 for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        discounts[length] = [0] + [min(i, max(0.1, i - (i + 1) * y * b / a)) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+
+    def p(before, letter):
+        length = len(before) + 1
+        shorter = p(before[1:], letter) if before else 1 / 256
+        after = [n for g, n in counts[length].items() if g[:-1] == before]
+        if not after:
+            return shorter
+        cut = lambda n: discounts[length][min(n, 3)]
+        own = counts[length][before + letter]
+        return (own - cut(own) + sum(map(cut, after)) * shorter) / sum(after)
+
+    read = [perplexity.read_letters(t) for t in text]
+    before, letters = map(np.concatenate, zip(*read))
+    losses = perplexity.Losses.of(*np.unique(before.astype(np.int64) * 256 + letters, return_counts=True))
+    asked = (b"\n\n\nbati", b"re mutib", b"xyzkoti", "é 漢 ñ".encode(), b"qqqqq", b"aaba", b"bqba", b"00\n0")
+    for grams in asked:
+        expected = [-np.log(p(grams[i : i + 3], grams[i + 3 : i + 4])) for i in range(len(grams) - 3)]
+        assert np.allclose(losses(*perplexity.read_letters(grams)), expected, rtol=2e-3, atol=1e-5)
+    assert sum(x.nbytes for x in (losses.first, losses.second, losses.losses)) < 2_000_000
 
 
 def test_relevance_ranks_held_out_target_text_first(spark):
