@@ -22,6 +22,8 @@ NOTICES = [
     ("mit", "mit license"),
     ("apache", "apache license"),
     ("bsd", "bsd license"),
+    ("mit", "mit licence"),
+    ("bsd", "bsd licence"),
     ("mit", "released under the mit license"),
     ("mit", "licensed under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -40,7 +42,7 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 #: A notice may have one error for every so many characters.
-CHARACTERS_PER_ERROR = 10
+CHARACTERS_PER_ERROR = 12
 
 SPANS = "array<struct<label string, notice string, first_word long, last_word long, errors int>>"
 

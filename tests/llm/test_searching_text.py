@@ -118,7 +118,7 @@ def test_licenses_are_found_with_small_mistakes(spark):
     assert found[2] == [("apache", 0, 7, 1)]
     assert found[3] == [("mit", 0, 15, 1)]
     assert found[4] == [("lgpl", 0, 4, 1)]
-    assert found[5] == [] and found[7] == [("bsd", 3, 4, 1)] and found[8] == []
+    assert found[5] == [] and found[7] == [("bsd", 3, 4, 0)] and found[8] == []
     assert [r.score for r in got[:1]] == [1.0] and got[5].score == 0 and 0.9 < got[2].score < 1
     assert [r.n_words for r in got][:2] == [5, 10]
     assert notices.scan_licenses(table(spark, [])).collect() == []
