@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator
 from datetime import date
 from hashlib import blake2b
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagwright.session import prepare
 
@@ -27,7 +28,7 @@ PATTERNS = (
   | (?P<date>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-]))
   | (?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d))
-  | (?P<phone>(?<!\d)\+[1-9](?:[ ./-]?(?:\(\d+\)[ ]?)?\d){6,14}(?!\d)
+  | (?P<phone>(?<!\d)\+\d(?:[ ./-]?(?:\(\d+\)[ ]?)?\d){6,14}(?!\d)
       | (?<![\d(])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))
     """
 )
@@ -111,7 +112,7 @@ def _phone(text: str, permute: Permutation) -> str | None:
         country = short[0] if short else digits[:3]
         fewest, most = PHONE_LENGTHS.get(country, (6, 15 - len(country)))
         country += "0" * ("(0)" in text)
-        if not fewest <= len(digits) - len(country) <= most:
+        if digits[0] == "0" or not fewest <= len(digits) - len(country) <= most:
             return None
     elif len(digits) != 10:
         return None
@@ -140,11 +141,21 @@ def _date(text: str, permute: Permutation) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    fields = [f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"]
+    old = date.fromordinal(day)
+    while True:
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
+        new = date.fromordinal(day)
+        if _fields_needed(new) == _fields_needed(old):
+            break
+    fields = [new.year, new.month, new.day]
     if month_first:
         fields[1], fields[2] = fields[2], fields[1]
-    return mark.join(reversed(fields) if swapped else fields)
+    return mark.join(f"{x:0{len(part)}}" for x, part in zip(reversed(fields) if swapped else fields, parts))
+
+
+def _fields_needed(day: date) -> tuple[bool, bool, bool]:
+    """Whether month and day take two digits, and whether the day cannot be a month: what any notation shows."""
+    return day.month > 9, day.day > 9, day.day > 12
 
 
 def _social(text: str, permute: Permutation) -> str | None:
@@ -185,6 +196,20 @@ KINDS = {
 }
 
 
+def _other_digits(text: str) -> dict[int, int]:
+    """From 0-9 to the digits of the script that ``text`` has its first other digits in."""
+    other = next((c for c in text if c.isdecimal() and c not in DIGITS), "0")
+    return {ord(c): ord(other) - int(other) + int(c) for c in DIGITS}
+
+
+def _replace(kind: str, text: str, permute: Permutation) -> str | None:
+    """The pseudonym of ``text``; digits of any script are read as 0-9 and written in theirs."""
+    if text.isascii():
+        return KINDS[kind](text, permute)
+    new = KINDS[kind]("".join(str(int(c)) if c.isdecimal() else c for c in text), permute)
+    return new and new.translate(_other_digits(text))
+
+
 def _replace_at(text: str, start: int, permute: Permutation) -> tuple[str, int] | None:
     """The pseudonym of what begins at ``start``, and where that ends.
 
@@ -195,7 +220,7 @@ def _replace_at(text: str, start: int, permute: Permutation) -> tuple[str, int]
         if match := pattern.match(text, start):
             ends = [x.end() for x in re.finditer(r"\d+", match[0])][::-1] if kind in ("card", "phone") else [len(match[0])]
             for end in ends:
-                new = KINDS[kind](match[0][:end], permute)
+                new = _replace(kind, match[0][:end], permute)
                 if new is not None:
                     return new, start + end
     return None
@@ -229,13 +254,22 @@ def pseudonyms(text: Column, key: str) -> Column:
     return replace(text)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The session's ``spark.tagwright.pseudonym.key``, or else a random key that nobody keeps.
+
+    Set one to link values across runs.
+    """
+    return spark.conf.get("spark.tagwright.pseudonym.key", None) or secrets.token_hex(32)
+
+
 def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with its text pseudonymised under ``key`` (up to 64 bytes), and n_replaced.
 
     E-mail addresses, phone and valid card, account, social security and network
     numbers, valid dates and credentials are exchanged one-to-one for values of the same
     format.  The same value gets the same pseudonym in every document, however it is
-    punctuated; numbers that fail their check are left alone.  Keep the key secret: it can
+    punctuated or in whichever script its digits are; numbers that fail their check are left alone.
+    A date's pseudonym has as many digits, with or without leading zeros.  Keep the key secret: it can
     undo the exchange.  A column n_replaced of ``docs`` is replaced; all others are kept.
     """
     prepare(docs.sparkSession)

@@ -28,9 +28,9 @@ def document_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return relevance.score_relevance(table(spark, folder, "documents"), trusted.select("doc_id"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """Every document's text with personal data exchanged for pseudonyms; pass a secret key of your own."""
-    return pseudonyms.pseudonymise_documents(table(spark, folder, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal data exchanged for pseudonyms, under the session's key."""
+    return pseudonyms.pseudonymise_documents(table(spark, folder, "documents"), pseudonyms.session_key(spark))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
