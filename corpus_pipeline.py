@@ -23,26 +23,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates, once; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates: the one with the smallest hash of id and text.
+
+    Groups are told apart by text, so that different texts with one doc_id, or without any, are judged each for itself.
+    """
+    keyed = docs.withColumn("row ", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("row ").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row ")).distinct()
+    return keyed.join(kept, "row ").dropDuplicates(["row "]).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Exchange personal data for pseudonyms of the same format."""
-    replaced = pseudonyms.pseudonymise_documents(docs, spark.conf.get("spark.tagwright.pseudonym.key", "change this key"))
+    replaced = pseudonyms.pseudonymise_documents(docs, pseudonyms.session_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by source, up to twice each, until the mix has its size; a document taken twice has two rows."""
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    mix = mixing.mix_sources(keyed.select(F.col("row").alias("doc_id"), "source", mixing.word_count("text").alias("size")))
+    keyed = docs.withColumn("row ", F.xxhash64("doc_id", "text"))
+    mix = mixing.mix_sources(keyed.select(F.col("row ").alias("doc_id"), "source", mixing.word_count("text").alias("size")))
     rows = F.count(F.when(F.col("repeat") == 0, 1))
-    copies = mix.groupBy(F.col("doc_id").alias("row")).agg(F.ceil(F.count_if("taken") / rows).cast("int").alias("copies"))
-    taken = keyed.join(copies.where("copies > 0"), "row")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    copies = mix.groupBy(F.col("doc_id").alias("row ")).agg(F.ceil(F.count_if("taken") / rows).cast("int").alias("copies "))
+    taken = keyed.join(copies.where("`copies ` > 0"), "row ")
+    return taken.withColumn("copy ", F.explode(F.sequence(F.lit(1), F.col("copies ")))).select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
