@@ -51,6 +51,7 @@ class LinearModel:
     idf: list[float]
     coef: np.ndarray  # (n_terms, n_classes)
     intercept: np.ndarray  # (n_classes,)
+    thresholds: np.ndarray | None = None  # (n_classes,); without them a margin above 0 decides
     info: dict = field(default_factory=dict)
 
     def coefficient_rows(self):
@@ -164,11 +165,14 @@ def score_texts(df: DataFrame, model: LinearModel, key: str, text_col: str, carr
     return staged.mapInArrow(run, T.StructType(fields))
 
 
-def predicted_tags(margins: F.Column, classes: list[str]) -> F.Column:
-    """Classes whose margin is strictly positive, in class order."""
+def predicted_tags(margins: F.Column, classes: list[str], thresholds: np.ndarray | None = None) -> F.Column:
+    """Classes whose margin is strictly positive, or else at or above their threshold, in class order."""
     if not classes:
         return F.array().cast("array<string>")
     names = F.array(*[F.lit(c) for c in classes])
+    if thresholds is not None:
+        least = F.array(*[F.lit(float(t)) for t in thresholds])
+        return F.filter(names, lambda _t, i: F.element_at(margins, i + 1) >= F.element_at(least, i + 1))
     return F.filter(names, lambda _t, i: F.element_at(margins, i + 1) > 0)
 
 

@@ -30,6 +30,7 @@ from ..sources import bundle, table_path
 from ..sources.lexicon import Lexicon, load_lexicon
 from ..sources.schemas import QUESTION_POSTS, SNAPSHOT_COLUMNS, TAG_REQUESTS, check_schema, read_strict
 from ..sources.snapshot import read_snapshot, write_snapshot
+from ..sources.store import list_names, touch
 
 
 @dataclass(frozen=True)
@@ -215,9 +216,10 @@ def train_model(
     c_value: float = 1.0,
     max_iter: int = 1000,
     start: mo.LinearModel | None = None,
+    rows: str = "not held_out",
 ) -> mo.LinearModel:
-    """Fit one logistic regression per class on the rows not held out."""
-    train = labels_frame(feats.vectors.where(~F.col("held_out")), data.classes).select("idx", "val", "labels")
+    """Fit one logistic regression per class on the rows not held out, or on others that meet the condition ``rows``."""
+    train = labels_frame(feats.vectors.where(rows), data.classes).select("idx", "val", "labels")
     warm = (start.coef, start.intercept) if start is not None else None
     coef, intercept, info = mo.fit_one_vs_rest(
         train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter, start=warm
@@ -238,7 +240,7 @@ def train_model(
 def score_vectors(vectors: DataFrame, model: mo.LinearModel, key: str = "question_id") -> DataFrame:
     """(key, margins, tags) for every row of a (key, idx, val) frame."""
     m = mo.score_margins(vectors, model, key)
-    return m.withColumn("tags", mo.predicted_tags(F.col("margins"), model.classes))
+    return m.withColumn("tags", mo.predicted_tags(F.col("margins"), model.classes, model.thresholds))
 
 
 def text_vectors(df: DataFrame, text: str, model: mo.LinearModel, key: str, spark: SparkSession) -> DataFrame:
@@ -273,14 +275,14 @@ def predict_questions(
     normed = normalized_request_text(df.select(key, "question", *carry), lex, clean_markup)
     normed = normed.withColumn("__ok", F.col("question").isNotNull())
     scored = mo.score_texts(normed, model, key, "norm_text", carry=("__ok", *carry))
-    tags = F.when(F.col("__ok"), mo.predicted_tags(F.col("margins"), model.classes))
+    tags = F.when(F.col("__ok"), mo.predicted_tags(F.col("margins"), model.classes, model.thresholds))
     return scored.select(key, *carry, tags.alias("tags"), F.when(F.col("__ok"), F.col("margins")).alias("margins"))
 
 
 # ------------------------------------------------------------------ requests
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, carry: tuple[str, ...] = ("client_id", "sent_at", "received_at")) -> DataFrame:
     """One row per request_id with the decoded question, or the reason it is unusable."""
     reqs = requests.dropDuplicates(["request_id"])
     payload = F.col("payload")
@@ -299,9 +301,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     out = reqs.withColumn("reason", reason)
     return out.select(
         "request_id",
-        "client_id",
-        "sent_at",
-        "received_at",
+        *carry,
         F.when(F.col("reason").isNull(), question).alias("question"),
         "reason",
         F.col("reason").isNull().alias("valid"),
@@ -356,6 +356,16 @@ def settings_row(run: TrainedRun, n_snapshot: int) -> dict:
     }
 
 
+PUBLISHED = "_PUBLISHED"
+
+
+def unfinished_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The newest snapshot under ``root`` if it is complete and no model was published from it."""
+    names = list_names(spark, root)
+    marks = list_names(spark, os.path.join(root, names[-1])) if names else []
+    return os.path.join(root, names[-1]) if "_SUCCESS" in marks and PUBLISHED not in marks else None
+
+
 def refresh_model(
     spark: SparkSession, folder: str, work: str, p: Params = Params(), fmt: str = "parquet"
 ) -> tuple[str, TrainedRun]:
@@ -363,10 +373,12 @@ def refresh_model(
 
     A step that fails raises before the next starts; the previous bundle version
     stays current because a version is only complete once its settings exist.
-    A rerun skips an extract whose snapshot for the same parameters is complete.
+    A refresh that follows one that stopped after its extract goes on from that snapshot.
     """
-    snap_path = os.path.join(work, "snapshots", f"as_of={se.as_date(p.as_of).isoformat()}-days={p.days}-answers={p.answers_above}-score={p.score_above}-{fmt}")
-    if not bundle._fs_exists(spark, os.path.join(snap_path, "_SUCCESS")):
+    key = f"as_of={se.as_date(p.as_of).isoformat()}-days={p.days}-answers={p.answers_above}-score={p.score_above}-{fmt}"
+    snap_path = unfinished_snapshot(spark, os.path.join(work, "snapshots", key))
+    if not snap_path:
+        snap_path = os.path.join(work, "snapshots", key, bundle.new_version_id())
         extract_snapshot(spark, folder, snap_path, p, fmt)
     snapshot = read_snapshot(spark, snap_path, fmt)
     n_snapshot = snapshot.count()
@@ -374,4 +386,5 @@ def refresh_model(
     run.snapshot_path = snap_path
     run.n_snapshot = n_snapshot
     path = bundle.publish(spark, run.model, os.path.join(work, "bundles"), settings_row(run, n_snapshot), run.feats.vocab)
+    touch(spark, os.path.join(snap_path, PUBLISHED))
     return path, run

@@ -42,20 +42,22 @@ def current_question_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current("answer_count", "score")
-    return se.filter_quality(cur).select("question_id", "answer_count", "score")
+    ws = workspace(spark, folder)
+    cur = ws.current("answer_count", "score")
+    return se.filter_quality(cur, ws.params.answers_above, ws.params.score_above).select("question_id", "answer_count", "score")
 
 
 def filter_recent(spark: SparkSession, folder: str) -> DataFrame:
-    cur = workspace(spark, folder).current("creation_date")
-    return se.filter_recent(cur).select("question_id", "creation_date")
+    ws = workspace(spark, folder)
+    cur = ws.current("creation_date")
+    return se.filter_recent(cur, ws.params.as_of, ws.params.days).select("question_id", "creation_date")
 
 
 def extract_question_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Write the snapshot (replacing the previous one) and return what was written."""
     ws = workspace(spark, folder)
     path = os.path.join(ws.root, "snapshot")
-    pl.extract_snapshot(spark, folder, path)
+    pl.extract_snapshot(spark, folder, path, ws.params)
     return read_snapshot(spark, path)
 
 

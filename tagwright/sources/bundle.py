@@ -46,7 +46,10 @@ def new_version_id() -> str:
 
 
 def publish(spark: SparkSession, model: LinearModel, root: str, settings: dict, vocab_stats: DataFrame | None = None) -> str:
-    """Write ``model`` into a new version folder under ``root``; returns its path."""
+    """Write ``model`` into a new version folder under ``root``; returns its path.
+
+    A model with decision thresholds of its own has them in a fifth table.
+    """
     version = settings.get("version") or new_version_id()
     path = os.path.join(root, version)
     if _fs_exists(spark, path):
@@ -67,6 +70,9 @@ def publish(spark: SparkSession, model: LinearModel, root: str, settings: dict,
     spark.createDataFrame(list(model.coefficient_rows()), "tag string, term string, coef double").write.parquet(
         os.path.join(path, "coefficients")
     )
+    if model.thresholds is not None:
+        rows = [(t, float(x)) for t, x in zip(model.classes, model.thresholds)]
+        spark.createDataFrame(rows, "tag string, threshold double").coalesce(1).write.parquet(os.path.join(path, "thresholds"))
     row = dict(settings, version=version)
     spark.createDataFrame([tuple(row.get(f.split()[0]) for f in SETTINGS_SCHEMA.split(", "))], SETTINGS_SCHEMA).coalesce(
         1
@@ -102,12 +108,17 @@ def load(spark: SparkSession, path: str) -> LinearModel:
         if r["term"] is not None and r["term"] in t_index and r["tag"] in c_index:
             coef[t_index[r["term"]], c_index[r["tag"]]] = r["coef"]
     settings = tables["settings"].first().asDict()
+    thresholds = None
+    if _fs_exists(spark, os.path.join(path, "thresholds")):
+        own = {r["tag"]: r["threshold"] for r in spark.read.parquet(os.path.join(path, "thresholds")).collect()}
+        thresholds = np.array([own[t] for t in tags])
     return LinearModel(
         classes=tags,
         terms=terms,
         idf=[float(r["idf"]) for r in vocab],
         coef=coef,
         intercept=np.array([float(r["intercept"]) for r in classes]),
+        thresholds=thresholds,
         info={"settings": settings, "path": path},
     )
 
@@ -123,7 +134,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
     for name in reversed(names):
         full = os.path.join(root, name)
-        if _fs_exists(spark, os.path.join(full, "settings", "_SUCCESS")):
+        if all(_fs_exists(spark, os.path.join(full, t, "_SUCCESS")) for t in TABLES):
             return full
     return None
 

@@ -44,6 +44,15 @@ TAG_REQUESTS = T.StructType(
     ]
 )
 
+DRAFT_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("question_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
 VERB_LEMMAS = T.StructType([T.StructField("lemma", T.StringType())])
 VERB_EXCEPTIONS = T.StructType(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..operators.model import LinearModel
 from ..plans import pipeline as pl
-from ..sources import table_path
+from ..sources import bundle, table_path
 from ..sources.lexicon import Lexicon
 from ..sources.schemas import QUESTION_POSTS, TAG_REQUESTS
 from ..sources.store import BatchSink, QuestionStore, is_dir
@@ -118,6 +118,37 @@ def hourly_tag_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return parts.groupBy("hour", "tag").agg(F.sum("n_requests").cast("long").alias("n_requests"))
 
 
+# ------------------------------------------------------------------ scoring across releases
+
+
+SERVED_SCHEMA = "request_id bigint, received_at timestamp, model_version string, model_as_of date, tags array<string>"
+
+
+def serve_stream(spark: SparkSession, requests: DataFrame, bundles: str, lex: Lexicon, out_root: str, checkpoint: str) -> None:
+    """Score what has arrived with the newest complete version under ``bundles``, and stamp every row with it.
+
+    Later runs with the same output and checkpoint go on where the last ended, each with the version
+    that is newest then.  A batch that a stopped run left half done is scored again as a whole.  Nothing is
+    remembered about past requests; ``served_requests`` drops repeats.
+    """
+    model = bundle.load(spark, bundle.resolve(spark, bundles))
+    settings, sink = model.info["settings"], BatchSink(out_root)
+    stamp = F.lit(settings["version"]).alias("model_version"), F.lit(settings["as_of"]).alias("model_as_of")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        scored = pl.predict_questions(spark, pl.parse_requests(batch), model, lex, "request_id", carry=("received_at",))
+        sink.write(scored.select("request_id", "received_at", *stamp, "tags"), batch_id)
+
+    run_to_end(requests, handle, checkpoint)
+
+
+def served_requests(spark: SparkSession, out_root: str) -> DataFrame:
+    """One row for each request: its first answer."""
+    rows = BatchSink(out_root).read(spark, SERVED_SCHEMA + ", batch_id int")
+    answer = F.min_by(F.struct("received_at", "model_version", "model_as_of", "tags"), "batch_id")
+    return rows.groupBy("request_id").agg(answer.alias("r")).select("request_id", "r.*")
+
+
 # ------------------------------------------------------------------ request log
 
 

@@ -8,16 +8,19 @@ call with the same one goes on where the last ended.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import incremental
 from ..plans.model_jobs import model_for_scoring
-from ..plans.pipeline import lexicon
+from ..plans.pipeline import lexicon, refresh_model, scan_requests
 from ..plans.workspace import workspace
 from ..session import new_work_dir
+from ..sources import table_path
 from . import jobs
 
 
@@ -44,6 +47,30 @@ def stream_predicted_tag_counts(
     return jobs.hourly_tag_counts(spark, _scored_run(spark, folder, model_path, work))
 
 
+def serve_through_release(
+    spark: SparkSession,
+    folder: str,
+    work: str | None = None,
+    released: dt.datetime = dt.datetime(2024, 1, 16, tzinfo=dt.timezone.utc),
+    as_of: tuple[dt.date, dt.date] = (dt.date(2023, 7, 31), dt.date(2024, 1, 31)),
+) -> DataFrame:
+    """Serve requests while a new model version is released: each is answered once, by the version in service when it came.
+
+    Requests received before ``released`` arrive first and are scored by a model as of the first date; then one
+    as of the second is published, the rest arrives, and the stream goes on.  ``work`` takes the landed
+    requests, the bundles, the output and the checkpoint.
+    """
+    ws = workspace(spark, folder)
+    root = work or new_work_dir(spark, "release")
+    landing, bundles, out, cp = (os.path.join(root, x) for x in ("landing", "refresh/bundles", "out", "checkpoint"))
+    early = F.col("received_at") < F.lit(released)
+    for day, arrived in zip(as_of, (early, ~early)):
+        refresh_model(spark, folder, os.path.join(root, "refresh"), dataclasses.replace(ws.params, as_of=day))
+        scan_requests(spark, folder).where(arrived).write.mode("append").parquet(table_path(landing, "tag_requests"))
+        jobs.serve_stream(spark, jobs.request_stream(spark, landing), bundles, ws.lexicon(), out, cp)
+    return jobs.served_requests(spark, out).select("request_id", "model_as_of", "tags")
+
+
 def stream_dedupe_requests(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     out, cp = _dirs(spark, "dedupe-stream", work)
     jobs.dedupe_stream(jobs.request_stream(spark, folder), out, cp)
