@@ -3,10 +3,11 @@
 Every job reads its source with an explicit schema, checkpoints its progress,
 and writes each micro-batch through ``foreachBatch`` into an output folder keyed
 by batch id (replaced if the batch is replayed after a restart), so output is
-written exactly once.  Re-delivered requests are dropped by a streaming
-``dropDuplicates`` under a watermark on ``received_at``: its state only keeps ids
-within the lateness allowance.  Aggregates are written per batch as additive
-partial counts and summed when read, which keeps no aggregation state at all.
+written exactly once.  Each batch is handled for itself; requests that are delivered
+again in a later batch, and counts that are spread over batches, are brought together
+when the output is read.  So no request is lost in whatever order they arrive, and
+nothing is remembered about past ones.  Only live feeds keep state, for as long as the
+lateness allowance.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ..sources.lexicon import Lexicon
 from ..sources.schemas import QUESTION_POSTS, TAG_REQUESTS
 from ..sources.store import BatchSink, QuestionStore, is_dir
 
-DEFAULT_ALLOWANCE: str | None = None
+DEFAULT_ALLOWANCE = "1 hour"
 
 
 def table_stream(
@@ -55,67 +56,38 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def deduplicated_requests(requests: DataFrame, allowance: str | None = DEFAULT_ALLOWANCE) -> DataFrame:
-    """Drop re-delivered requests.
-
-    Without an allowance every request_id is remembered, and no request is lost in
-    whatever order they arrive.  An allowance bounds that state, but drops requests that
-    arrive later than it behind the newest one; set it only for a feed in time order.
-    """
-    if allowance is None:
-        return requests.dropDuplicates(["request_id"])
-    return requests.withWatermark("received_at", allowance).dropDuplicates(["request_id", "received_at"])
-
-
 # ------------------------------------------------------------------ scoring
 
 
 SCORED_SCHEMA = "request_id bigint, received_at timestamp, tags array<string>"
 
 
-def score_stream(
-    spark: SparkSession,
-    requests: DataFrame,
-    model: LinearModel,
-    lex: Lexicon,
-    out_root: str,
-    checkpoint: str,
-    allowance: str | None = DEFAULT_ALLOWANCE,
-) -> None:
-    """Score each request once with a model loaded before the stream starts.
-
-    Writes ``scored`` (request_id, received_at, tags) and ``hourly`` partial
-    counts (hour, tag, n_requests) per micro-batch.
-    """
-    scored_sink = BatchSink(os.path.join(out_root, "scored"))
-    hourly_sink = BatchSink(os.path.join(out_root, "hourly"))
+def score_stream(spark: SparkSession, requests: DataFrame, model: LinearModel, lex: Lexicon, out_root: str, checkpoint: str) -> None:
+    """Score requests with a model loaded before the stream starts."""
+    sink = BatchSink(out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = pl.parse_requests(batch)
-        pred = pl.predict_questions(spark, parsed.select("request_id", "question"), model, lex, "request_id")
-        scored = parsed.select("request_id", "received_at").join(pred.select("request_id", "tags"), "request_id")
-        scored = scored.persist()
-        try:
-            scored_sink.write(scored, batch_id)
-            hourly = (
-                scored.select(F.date_trunc("hour", "received_at").alias("hour"), F.explode("tags").alias("tag"))
-                .groupBy("hour", "tag")
-                .agg(F.count(F.lit(1)).alias("n_requests"))
-            )
-            hourly_sink.write(hourly, batch_id)
-        finally:
-            scored.unpersist()
-
-    run_to_end(deduplicated_requests(requests, allowance), handle, checkpoint)
+        scored = pl.predict_questions(spark, pl.parse_requests(batch), model, lex, "request_id", carry=("received_at",))
+        sink.write(scored.select("request_id", "received_at", "tags"), batch_id)
+
+    run_to_end(requests, handle, checkpoint)
+
+
+def first_of_each(rows: DataFrame) -> DataFrame:
+    """One row for each request of a sink's output: that of the earliest batch."""
+    columns = [c for c in rows.columns if c not in ("request_id", "batch_id")]
+    return rows.groupBy("request_id").agg(F.min_by(F.struct(*columns), "batch_id").alias("r")).select("request_id", "r.*")
 
 
 def scored_requests(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchSink(os.path.join(out_root, "scored")).read(spark, SCORED_SCHEMA).select("request_id", "tags")
+    rows = BatchSink(out_root).read(spark, SCORED_SCHEMA + ", batch_id int")
+    return first_of_each(rows).select("request_id", "tags")
 
 
 def hourly_tag_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    parts = BatchSink(os.path.join(out_root, "hourly")).read(spark, "hour timestamp, tag string, n_requests bigint")
-    return parts.groupBy("hour", "tag").agg(F.sum("n_requests").cast("long").alias("n_requests"))
+    rows = first_of_each(BatchSink(out_root).read(spark, SCORED_SCHEMA + ", batch_id int"))
+    tagged = rows.select(F.date_trunc("hour", "received_at").alias("hour"), F.explode("tags").alias("tag"))
+    return tagged.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 # ------------------------------------------------------------------ scoring across releases
@@ -144,93 +116,97 @@ def serve_stream(spark: SparkSession, requests: DataFrame, bundles: str, lex: Le
 
 def served_requests(spark: SparkSession, out_root: str) -> DataFrame:
     """One row for each request: its first answer."""
-    rows = BatchSink(out_root).read(spark, SERVED_SCHEMA + ", batch_id int")
-    answer = F.min_by(F.struct("received_at", "model_version", "model_as_of", "tags"), "batch_id")
-    return rows.groupBy("request_id").agg(answer.alias("r")).select("request_id", "r.*")
+    return first_of_each(BatchSink(out_root).read(spark, SERVED_SCHEMA + ", batch_id int"))
 
 
 # ------------------------------------------------------------------ request log
 
 
+REQUEST_COLUMNS = [f.name for f in TAG_REQUESTS.fields]
 DEDUPED_SCHEMA = (
     "request_id bigint, client_id bigint, sent_at timestamp, received_at timestamp, payload string, n_copies bigint"
 )
 
 
-def dedupe_stream(requests: DataFrame, out_root: str, checkpoint: str, allowance: str | None = DEFAULT_ALLOWANCE) -> None:
-    """Count copies per request; each batch writes the updated counts (``allowance`` as in deduplicated_requests)."""
-    cols = [f.name for f in TAG_REQUESTS.fields]
-    counted = (
-        (requests if allowance is None else requests.withWatermark("received_at", allowance))
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("n_copies"))
-    )
-    sink = BatchSink(out_root)
-    q = (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: sink.write(df, bid))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def dedupe_stream(requests: DataFrame, out_root: str, checkpoint: str, allowance: str = DEFAULT_ALLOWANCE) -> None:
+    """Pass each request on once to a live feed, and count its copies.
+
+    The feed forgets a request once the newest one was received ``allowance`` later, and leaves out
+    what arrives even later than that.  The stored counts, which ``deduplicated`` adds up, hold every request.
+    """
+    counts, feed = (BatchSink(os.path.join(out_root, x)) for x in ("counts", "feed"))
+    row = F.any_value(F.struct(*REQUEST_COLUMNS[1:])).alias("r")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        copies = batch.groupBy("request_id").agg(row, F.count(F.lit(1)).alias("n_copies"))
+        counts.write(copies.select("request_id", "r.*", "n_copies"), batch_id)
+
+    run_to_end(requests, count, os.path.join(checkpoint, "counts"))
+    once = requests.withWatermark("received_at", allowance).dropDuplicatesWithinWatermark(["request_id"])
+    run_to_end(once, feed.write, os.path.join(checkpoint, "feed"))
 
 
 def deduplicated(spark: SparkSession, out_root: str) -> DataFrame:
-    """The newest count written for each request (later batches supersede earlier ones)."""
-    from pyspark.sql import Window
-
-    rows = BatchSink(out_root).read(spark, DEDUPED_SCHEMA + ", batch_id int")
-    w = Window.partitionBy("request_id").orderBy(F.desc("batch_id"))
-    latest = rows.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return latest.select(
-        "request_id", "client_id", "sent_at", "received_at", "payload", F.col("n_copies").cast("int").alias("n_copies")
-    )
+    """Every request once, with the number of its copies in all batches."""
+    rows = BatchSink(os.path.join(out_root, "counts")).read(spark, DEDUPED_SCHEMA)
+    row = F.any_value(F.struct(*REQUEST_COLUMNS[1:])).alias("r")
+    total = rows.groupBy("request_id").agg(row, F.sum("n_copies").cast("int").alias("n_copies"))
+    return total.select("request_id", "r.*", "n_copies")
+
+
+def request_feed(spark: SparkSession, out_root: str) -> DataFrame:
+    """What the live feed has passed on."""
+    return BatchSink(os.path.join(out_root, "feed")).read(spark, TAG_REQUESTS.simpleString()[7:-1]).select(*REQUEST_COLUMNS)
+
+
+def in_windows(requests: DataFrame, window: str, lateness: str) -> DataFrame:
+    """Requests with a send time, their window, and whether they came more than ``lateness`` after it closed."""
+    rows = requests.where("sent_at is not null").withColumn("window", F.window("sent_at", window))
+    return rows.withColumn("late", F.col("received_at") > F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
 
 
 def windowed_counts_stream(
-    requests: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    window: str = "10 minutes",
-    lateness: str = "1 hour",
-    allowance: str | None = DEFAULT_ALLOWANCE,
+    requests: DataFrame, out_root: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour"
 ) -> None:
     """Per client and send-time window: requests counted, and those that came too late.
 
-    A request counts unless it was received more than ``lateness`` after its
-    window closed.  Each batch writes additive partial counts.
+    A window's count goes to a live feed once ``lateness`` has passed since it closed, by the send
+    times seen; until then its state is kept.  Requests that follow go into the stored rows only,
+    which ``windowed_counts`` adds up.
     """
-    sink = BatchSink(out_root)
+    stored, feed = (BatchSink(os.path.join(out_root, x)) for x in ("requests", "feed"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        w = F.window("sent_at", window)
-        rows = batch.where(F.col("sent_at").isNotNull()).select("client_id", "received_at", w.alias("w"))
-        late = F.col("received_at") > F.col("w.end") + F.expr(f"INTERVAL {lateness}")
-        part = rows.groupBy("client_id", F.col("w.start").alias("window_start")).agg(
-            F.count(F.when(~late, 1)).alias("n_requests"), F.count(F.when(late, 1)).alias("n_late_dropped")
-        )
-        sink.write(part, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = in_windows(batch, window, lateness).dropDuplicates(["request_id"])
+        stored.write(rows.select("request_id", "client_id", F.col("window.start").alias("window_start"), "late"), batch_id)
 
-    run_to_end(deduplicated_requests(requests, allowance), handle, checkpoint)
+    run_to_end(requests, store, os.path.join(checkpoint, "requests"))
+    timed = requests.where("sent_at is not null").withWatermark("sent_at", lateness)
+    once = in_windows(timed.dropDuplicatesWithinWatermark(["request_id"]), window, lateness).where("not late")
+    closed = once.groupBy("window", "client_id").agg(F.count(F.lit(1)).alias("n_requests"))
+    closed = closed.select("client_id", F.col("window.start").alias("window_start"), "n_requests")
+    run_to_end(closed, feed.write, os.path.join(checkpoint, "feed"))
 
 
 def windowed_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    parts = BatchSink(out_root).read(
-        spark, "client_id bigint, window_start timestamp, n_requests bigint, n_late_dropped bigint"
-    )
-    total = parts.groupBy("client_id", "window_start").agg(
-        F.sum("n_requests").cast("long").alias("n_requests"), F.sum("n_late_dropped").cast("long").alias("n_late_dropped")
+    schema = "request_id bigint, client_id bigint, window_start timestamp, late boolean"
+    rows = BatchSink(os.path.join(out_root, "requests")).read(spark, schema).dropDuplicates(["request_id"])
+    total = rows.groupBy("client_id", "window_start").agg(
+        F.count_if(~F.col("late")).alias("n_requests"), F.count_if("late").alias("n_late_dropped")
     )
     return total.where("n_requests > 0")
 
 
+def window_feed(spark: SparkSession, out_root: str) -> DataFrame:
+    """The counts that the live feed has given out, each window once."""
+    schema = "client_id bigint, window_start timestamp, n_requests bigint"
+    return BatchSink(os.path.join(out_root, "feed")).read(spark, schema).select("client_id", "window_start", "n_requests")
+
+
 LATE_SCHEMA = "request_id bigint, client_id bigint, sent_at timestamp, received_at timestamp, lag_seconds double"
 
 
-def late_requests_stream(
-    requests: DataFrame, out_root: str, checkpoint: str, threshold_seconds: float = 3600.0, allowance: str | None = DEFAULT_ALLOWANCE
-) -> None:
+def late_requests_stream(requests: DataFrame, out_root: str, checkpoint: str, threshold_seconds: float = 3600.0) -> None:
     """Requests without a send time, or received more than the threshold after sending."""
     sink = BatchSink(out_root)
 
@@ -239,11 +215,12 @@ def late_requests_stream(
         out = batch.select("request_id", "client_id", "sent_at", "received_at", lag.alias("lag_seconds"))
         sink.write(out.where(F.col("sent_at").isNull() | (F.col("lag_seconds") > threshold_seconds)), batch_id)
 
-    run_to_end(deduplicated_requests(requests, allowance), handle, checkpoint)
+    run_to_end(requests, handle, checkpoint)
 
 
 def late_requests(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchSink(out_root).read(spark, LATE_SCHEMA).select(*[c.split()[0] for c in LATE_SCHEMA.split(", ")])
+    rows = BatchSink(out_root).read(spark, LATE_SCHEMA).dropDuplicates(["request_id"])
+    return rows.select(*[c.split()[0] for c in LATE_SCHEMA.split(", ")])
 
 
 # ------------------------------------------------------------------ question export

@@ -1,11 +1,13 @@
 """Streaming jobs: equal to batch, independent of micro-batch boundaries, exactly once."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from tagwright.plans import incremental, model_jobs, pipeline as pl, queries
 from tagwright.plans.workspace import workspace
+from tagwright.sources.schemas import TAG_REQUESTS
 from tagwright.sources.store import QuestionStore
 from tagwright.streaming import jobs
 from tagwright.streaming import queries as sq
@@ -75,6 +77,43 @@ def test_stream_counts_do_not_depend_on_batching(spark, sf001, tmp_path):
     assert got == want
 
 
+def requests_table(rows):
+    """Made-up requests (request_id, client_id, minute sent, minute received)."""
+    at = lambda m: None if m is None else dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m)
+    return [(i, c, at(sent), at(received), f"p{i}") for i, c, sent, received in rows]
+
+
+def run_in_batches(spark, batches, folder, job):
+    """Land one batch after the other, and let the job go on from its checkpoint each time."""
+    for rows in batches:
+        spark.createDataFrame(requests_table(rows), TAG_REQUESTS).coalesce(1).write.mode("append").parquet(f"{folder}/in/tag_requests.parquet")
+        job(jobs.request_stream(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/checkpoint")
+
+
+def test_feed_passes_requests_on_once_and_forgets_them(spark, tmp_path):
+    batches = [[(1, 1, 0, 0), (2, 1, 1, 1), (1, 1, 0, 0)], [(2, 1, 1, 1), (3, 1, 200, 200)], [(4, 1, 300, 300)], [(5, 1, 2, 2), (3, 1, 200, 200), (6, 1, 301, 301)]]
+    run_in_batches(spark, batches, str(tmp_path), jobs.dedupe_stream)
+    out = str(tmp_path / "out")
+    assert as_map(jobs.deduplicated(spark, out), "request_id", "n_copies") == {1: 2, 2: 2, 3: 2, 4: 1, 5: 1, 6: 1}
+    fed = as_map(jobs.request_feed(spark, out), "request_id", "payload")
+    assert fed == {i: f"p{i}" for i in (1, 2, 3, 4, 6)}  # the fifth came hours late
+
+
+def test_windows_are_given_out_when_their_hour_has_passed(spark, tmp_path):
+    batches = [
+        [(1, 1, 0, 1), (2, 1, 9, 9), (2, 1, 9, 9), (3, 2, 5, 5), (4, 1, 15, 15), (5, 1, None, 3)],
+        [(6, 1, 75, 75), (7, 1, 3, 72)],  # 7 is too late for its window, which the feed can now give out
+        [(8, 1, 4, 69), (9, 1, 90, 90), (6, 1, 75, 75)],  # 8 is in time by its own clock, but comes after the window was given out
+    ]
+    run_in_batches(spark, batches, str(tmp_path), jobs.windowed_counts_stream)
+    minute = lambda r: (r.window_start.replace(tzinfo=dt.timezone.utc).minute + 60 * r.window_start.hour)
+    out = str(tmp_path / "out")
+    stored = {(r.client_id, minute(r)): (r.n_requests, r.n_late_dropped) for r in jobs.windowed_counts(spark, out).collect()}
+    assert stored == {(1, 0): (3, 1), (2, 0): (1, 0), (1, 10): (1, 0), (1, 70): (1, 0), (1, 90): (1, 0)}
+    fed = [(r.client_id, minute(r), r.n_requests) for r in jobs.window_feed(spark, out).collect()]
+    assert sorted(fed) == [(1, 0, 2), (1, 10, 1), (2, 0, 1)]
+
+
 def test_upsert_equals_extract_and_is_idempotent(spark, sf001, tmp_path):
     ws = workspace(spark, sf001)
     snap = {r["question_id"]: r for r in ws.snapshot().collect()}
