@@ -66,10 +66,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing repeated 400-byte passages takes from each document, with a checksum of the rest."""
+    """What removing repeated 400-byte passages takes from each document, and the rest with a checksum.
+
+    In ``text``, characters that a cut divides are replaced by U+FFFD; the checksum is over the bytes.
+    """
     left = passages.remove_repeats(table(spark, folder, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
-    return left.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    rest = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return left.select("doc_id", "n_bytes", removed, "n_spans", F.sha2("kept", 256).alias("kept_sha256"), rest)
 
 
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
