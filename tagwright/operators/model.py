@@ -16,6 +16,7 @@ Scoring multiplies each batch of sparse rows by the same matrix inside the tasks
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import split_bucket
+from .passes import PassLog
 
 TEST_SHARE_PERCENT = 20
 SCORE_CHUNK = 2048
@@ -173,7 +175,8 @@ def predicted_tags(margins: F.Column, classes: list[str], thresholds: np.ndarray
     if thresholds is not None:
         least = F.array(*[F.lit(float(t)) for t in thresholds])
         return F.filter(names, lambda _t, i: F.element_at(margins, i + 1) >= F.element_at(least, i + 1))
-    return F.filter(names, lambda _t, i: F.element_at(margins, i + 1) > 0)
+    # Spark takes NaN for greater than any number.
+    return F.filter(names, lambda _t, i: (F.element_at(margins, i + 1) > 0) & ~F.isnan(F.element_at(margins, i + 1)))
 
 
 # ------------------------------------------------------------------ training
@@ -276,12 +279,15 @@ def fit_one_vs_rest(
     gtol: float = 1e-5,
     history: int = 20,
     start: tuple[np.ndarray, np.ndarray] | None = None,
+    log: PassLog | None = None,
 ) -> tuple[np.ndarray, np.ndarray, dict]:
     """Fit every class on ``train`` (idx, val, labels) and return (coef, intercept, info).
 
     ``start`` (coef, intercept) warm-starts the search, e.g. from the optimum for
     another C; the optimum found is the same, only reached in fewer passes.
 
+    With a ``log``, passes are stored, and those stored by a fit that was stopped are not repeated.
+
     A class on every training row gets intercept +inf, on none -inf, and zero
     coefficients; the other classes share the L-BFGS passes.
     """
@@ -301,15 +307,20 @@ def fit_one_vs_rest(
     n_parts = blocks.rdd.getNumPartitions()
 
     def data_terms(theta_full):
-        sums = _partial_sums(blocks, theta_full, c_value, n_terms, k, n_parts)
+        read_rows = lambda: _partial_sums(blocks, theta_full, c_value, n_terms, k, n_parts)
+        sums = log.sums(theta_full, read_rows) if log else read_rows()
         f = sums[:k].copy()
         g = np.vstack([sums[k : k + n_terms * k].reshape(n_terms, k), sums[k + n_terms * k :].reshape(1, k)])
         return f, g
 
     try:
-        return solve_one_vs_rest(
-            data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history, start=start, c_value=c_value
+        found = solve_one_vs_rest(
+            data_terms, n, pos, n_terms, max_iter=max_iter, gtol=gtol, history=history, start=start, c_value=c_value,
+            passed=log.passed if log else None,
         )
+        if log:
+            log.store()
+        return found
     finally:
         blocks.unpersist()
 
@@ -324,6 +335,7 @@ def solve_one_vs_rest(
     history: int = 20,
     start: tuple[np.ndarray, np.ndarray] | None = None,
     c_value: float = 1.0,
+    passed: Callable[[np.ndarray], None] | None = None,
 ):
     """Per-class L-BFGS on C * sum(logloss) + 0.5 |w|^2 sharing one data pass per step.
 
@@ -332,7 +344,8 @@ def solve_one_vs_rest(
     runs its own L-BFGS with a backtracking (Armijo) line search; classes that
     have converged keep their point while the others continue.  The objective is
     1-strongly convex in w, so a gradient below ``gtol`` bounds the distance to the
-    optimum by about ``gtol`` whatever the number of rows.
+    optimum by about ``gtol`` whatever the number of rows.  ``passed`` is given the objective
+    of every class (0 for constant ones) after each step.
     """
     k = len(pos)
     coef = np.zeros((n_terms, k))
@@ -341,7 +354,8 @@ def solve_one_vs_rest(
     intercept[constant & (pos == n)] = np.inf
     intercept[constant & (pos == 0)] = -np.inf
     active = ~constant
-    info = {"n_train": n, "n_positive": pos.tolist(), "passes": 0, "iterations": [0] * k, "backtracks": [0] * k}
+    passed = passed or (lambda objective: None)
+    info = {"objective": np.zeros(k), "n_train": n, "n_positive": pos.tolist(), "passes": 0, "iterations": [0] * k, "backtracks": [0] * k}
     if n == 0 or not active.any():
         return coef, intercept, info
     dim = n_terms + 1
@@ -367,6 +381,7 @@ def solve_one_vs_rest(
         theta[:n_terms, ok] = coef0[:, ok]
         theta[n_terms, ok] = b0[ok]
     f, g = evaluate(theta)
+    passed(np.where(active, f, 0.0))
     s_hist = [[] for _ in range(k)]
     y_hist = [[] for _ in range(k)]
     step = np.ones(k)
@@ -436,8 +451,10 @@ def solve_one_vs_rest(
                 denom = 2.0 * (f_new[c] - f[c] - step[c] * slope)
                 guess = -slope * step[c] ** 2 / denom if denom > 0 else 0.5 * step[c]
                 step[c] = min(0.5 * step[c], max(0.1 * step[c], guess))
+        passed(np.where(active, f, 0.0))
     coef[:, active] = theta[:n_terms, active]
     intercept[active] = theta[n_terms, active]
+    info["objective"] = np.where(active, f, 0.0)
     info["iterations"] = iters.tolist()
     info["backtracks"] = backtracks.tolist()
     info["max_abs_gradient"] = float(np.abs(g[:, active]).max()) if active.any() else 0.0

@@ -15,6 +15,7 @@ from ..operators import model as mo
 from ..operators import select as se
 from ..operators.text import with_combined_text
 from ..session import checkpoint, new_work_dir, spread
+from ..sources import bundle
 from ..sources.schemas import SNAPSHOT_COLUMNS
 from ..sources.snapshot import read_snapshot, write_snapshot
 from . import pipeline as pl
@@ -22,6 +23,7 @@ from .workspace import workspace
 
 CUTS = (dt.date(2023, 4, 1), dt.date(2023, 7, 1), dt.date(2023, 10, 1))
 MONTHS = 3
+REFRESHES = (dt.date(2023, 7, 31), dt.date(2023, 10, 31), dt.date(2024, 1, 31))
 
 
 def midnight(day: dt.date) -> dt.datetime:
@@ -76,7 +78,7 @@ def snapshot_changes(spark: SparkSession, folder: str, before: dt.date = dt.date
     return explain_changes(compare_snapshots(*snapshots), *exports, ws.params)
 
 
-# ------------------------------------------------------------------ backtest
+# ------------------------------------------------------------------ models over time
 
 
 @dataclass
@@ -101,7 +103,7 @@ def train_as_of(spark: SparkSession, questions: DataFrame, lex, p: pl.Params) ->
     if data.rows.where("not held_out").isEmpty():
         return None
     feats = pl.build_features(spark, data, p.max_features)
-    return pl.TrainedRun(data, feats, pl.train_model(spark, data, feats, p.c, p.max_iter), p)
+    return pl.TrainedRun(data, feats, pl.train_model(spark, data, feats, p.c, p.max_iter), p, path, snapshot.count())
 
 
 def score_ages(model: mo.LinearModel, asked: DataFrame) -> dict[int, tuple[int, Agreement, Agreement]]:
@@ -157,3 +159,49 @@ def backtest_tag_model(spark: SparkSession, folder: str, cuts: tuple[dt.date, ..
     return spark.createDataFrame(
         rows, "cut date, age int, n_train bigint, n_new bigint, n_test bigint, micro_f1 double, baseline_micro_f1 double"
     )
+
+
+def agreement_on(rows: DataFrame, model: mo.LinearModel, classes: list[str]) -> Agreement:
+    """Of a model's tags with those among ``classes`` that the rows (question_id, given, text) have."""
+    given = rows.select("question_id", "text", tf.decode(tf.binarize(F.col("given"), classes), classes).alias("given"))
+    scored = mo.score_texts(given, model, "question_id", "text", carry=("given",))
+    pred = mo.predicted_tags(F.col("margins"), model.classes, model.thresholds)
+    n = scored.select("given", pred.alias("pred")).agg(
+        *[F.coalesce(F.sum(F.size(x)), F.lit(0)) for x in (F.array_intersect("given", "pred"), "given", "pred")]
+    ).first()
+    return Agreement(n[0], n[1] - n[0], n[2] - n[0])
+
+
+def gated_model_refresh(
+    spark: SparkSession, folder: str, days: tuple[dt.date, ...] = REFRESHES, bundles: str | None = None
+) -> DataFrame:
+    """Refresh the model at each date, and put the new version into service unless it does worse on its held-out rows.
+
+    Every candidate is a version of its own under ``bundles``; scoring jobs that are given this folder load the one
+    in service.  A refresh that fails changes nothing.
+    """
+    ws = workspace(spark, folder)
+    lex = ws.lexicon()
+    bundles = bundles or os.path.join(new_work_dir(spark, "gated"), "bundles")
+    rows = []
+    for day in days:
+        live = bundle.promoted_version(spark, bundles)
+        serving = bundle.load(spark, live) if live else None
+        run = train_as_of(spark, as_it_stood(ws.questions(), day + dt.timedelta(days=1)), lex, dataclasses.replace(ws.params, as_of=day))
+        n_test, scores, promoted = 0, [None, None], False
+        if run:
+            path = bundle.publish(spark, run.model, bundles, pl.settings_row(run, run.n_snapshot), run.feats.vocab)
+            given = read_snapshot(spark, run.snapshot_path).select("question_id", tf.distinct_tags(F.col("tags")).alias("given"))
+            held = run.data.rows.where("held_out").select("question_id", F.col("combined_text").alias("text")).join(given, "question_id")
+            n_test = held.count()
+            classes = sorted({*run.model.classes, *(serving.classes if serving else ())})
+            scores = [agreement_on(held, m, classes).f1 if m else None for m in (run.model, serving)]
+            promoted = None in scores or scores[0] >= scores[1]
+            if promoted:
+                bundle.promote(spark, path)
+                serving = run.model
+                serving.info["settings"] = {"as_of": day}
+        rows.append((day, n_test, *scores, promoted, serving.info["settings"]["as_of"] if serving else None))
+    return spark.createDataFrame(
+        rows, "as_of date, n_test bigint, f1_candidate double, f1_serving double, promoted boolean, serving_as_of date"
+    )

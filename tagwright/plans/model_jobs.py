@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions import tags as tf
 from ..operators import model as mo
-from ..session import prepare, spread
+from ..operators.passes import PassLog, rows_id
+from ..session import new_work_dir, prepare, spread
 from ..sources import bundle
 from . import pipeline as pl
 from .workspace import workspace
@@ -36,6 +37,47 @@ def fit_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(_coef_rows(model)), "tag string, term string, coef double")
 
 
+class Stopped(RuntimeError):
+    """A fit was stopped on purpose."""
+
+
+class StoppingLog(PassLog):
+    """Stops the fit after some passes, as a crash would."""
+
+    def __init__(self, *args, stop_after: int):
+        super().__init__(*args)
+        self.stop_after = stop_after
+
+    def passed(self, objective: np.ndarray) -> None:
+        super().passed(objective)
+        if self.at == self.stop_after:
+            raise Stopped
+
+
+def resume_tag_training(spark: SparkSession, folder: str, work: str | None = None, stop_after: int = 4) -> DataFrame:
+    """A drill: stop a fit after a few passes, go on from what was stored, and publish the finished model.
+
+    Lists each class's objective where the second run took over, and at its end.
+    """
+    ws = workspace(spark, folder)
+    data, feats, p = ws.training(), ws.features(), ws.params
+    pl.check_trainable(data, feats)
+    root = os.path.join(work or new_work_dir(spark, "fit"), "passes")
+    used = pl.labels_frame(feats.vectors.where("not held_out"), data.classes).select("question_id", "idx", "val", "labels")
+    fit = f"{rows_id(used)} {data.classes} {p.c} {p.max_iter}"
+    try:
+        pl.train_model(spark, data, feats, p.c, p.max_iter, log=StoppingLog(spark, root, fit, stop_after=stop_after))
+    except Stopped:
+        pass
+    log = PassLog(spark, root, fit)
+    model = pl.train_model(spark, data, feats, p.c, p.max_iter, log=log)
+    run = pl.TrainedRun(data, feats, model, p)
+    bundle.publish(spark, model, os.path.join(ws.root, "bundles-resumed"), pl.settings_row(run, ws.snapshot().count()), feats.vocab)
+    stopped = log.resumed_from if log.resumed_from is not None else model.info["objective"]
+    rows = [(t, float(a), float(b)) for t, a, b in zip(model.classes, stopped, model.info["objective"])]
+    return spark.createDataFrame(rows, "tag string, objective_stopped double, objective double")
+
+
 def train_tag_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train from the snapshot, publish the bundle, and list the classes learnt."""
     ws = workspace(spark, folder)
@@ -119,6 +161,15 @@ def scored_requests(
     return pl.predict_questions(spark, req, model, pl.lexicon(spark, folder), "request_id", clean_markup, carry)
 
 
+def serve_latest_bundle(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Tags of every request by the model last published to ``models`` (or else ``folder``), and its version."""
+    prepare(spark)
+    model = bundle.load_from_registry(spark, models or folder)
+    requests = pl.parse_requests(spread(pl.scan_requests(spark, folder), "request_id"))
+    scored = pl.predict_questions(spark, requests, model, pl.lexicon(spark, folder), "request_id")
+    return scored.select("request_id", F.lit(model.info["settings"]["version"]).alias("version"), "tags")
+
+
 def predict_tags_cleaned(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Tags of every request, by the bundle at ``model_path`` or else by the fixed-weight model."""
     return scored_requests(spark, folder, "fixed", model_path).select("request_id", "tags")

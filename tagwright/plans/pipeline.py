@@ -24,6 +24,7 @@ from ..operators import features as fe
 from ..operators import model as mo
 from ..operators import select as se
 from ..operators import tags as tg
+from ..operators.passes import PassLog
 from ..operators.text import combine_text, with_normalized
 from ..session import checkpoint, collect_bounded
 from ..sources import bundle, table_path
@@ -217,12 +218,13 @@ def train_model(
     max_iter: int = 1000,
     start: mo.LinearModel | None = None,
     rows: str = "not held_out",
+    log: PassLog | None = None,
 ) -> mo.LinearModel:
     """Fit one logistic regression per class on the rows not held out, or on others that meet the condition ``rows``."""
     train = labels_frame(feats.vectors.where(rows), data.classes).select("idx", "val", "labels")
     warm = (start.coef, start.intercept) if start is not None else None
     coef, intercept, info = mo.fit_one_vs_rest(
-        train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter, start=warm
+        train, data.classes, len(feats.vocabulary.terms), c_value=c_value, max_iter=max_iter, start=warm, log=log
     )
     return mo.LinearModel(
         classes=list(data.classes),

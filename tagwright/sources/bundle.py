@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from ..operators.model import LinearModel
 from ..session import collect_bounded
+from . import table_path
+from .store import list_names, touch
 
 TABLES = ("vocabulary", "classes", "coefficients", "settings")
 MAX_PARAMETERS = 20_000_000
+PROMOTED = "_promoted"
 
 SETTINGS_SCHEMA = (
     "version string, as_of date, days int, k int, max_features int, c double, n_snapshot bigint, "
@@ -94,9 +97,31 @@ def read_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 def load(spark: SparkSession, path: str) -> LinearModel:
     """Load a complete bundle into a driver-side model (its size is bounded by k x terms)."""
-    tables = read_tables(spark, path)
+    model = model_of(read_tables(spark, path), path)
+    if _fs_exists(spark, os.path.join(path, "thresholds")):
+        own = {r["tag"]: r["threshold"] for r in spark.read.parquet(os.path.join(path, "thresholds")).collect()}
+        model.thresholds = np.array([own[t] for t in model.classes])
+    return model
+
+
+def load_from_registry(spark: SparkSession, folder: str) -> LinearModel:
+    """The model last published to ``folder``, whose tables bundle_settings, bundle_classes... hold all versions.
+
+    Versions that lack rows in any of the four tables are passed over.
+    """
+    tables = {t: spark.read.parquet(table_path(folder, f"bundle_{t}")) for t in TABLES}
+    complete = tables["settings"]
+    for t in TABLES[:-1]:
+        complete = complete.join(tables[t].select("version").distinct(), "version", "left_semi")
+    newest = complete.orderBy(F.desc("published_at"), F.desc("version")).first()
+    if newest is None:
+        raise IncompleteBundleError(f"{folder} holds no complete model version")
+    return model_of({t: df.where(F.col("version") == newest["version"]) for t, df in tables.items()}, folder)
+
+
+def model_of(tables: dict[str, DataFrame], path: str) -> LinearModel:
     vocab = sorted(collect_bounded(tables["vocabulary"], MAX_PARAMETERS, "vocabulary"), key=lambda r: r["term_index"])
-    classes = sorted(collect_bounded(tables["classes"], MAX_PARAMETERS, "classes"), key=lambda r: r["tag_index"])
+    classes = sorted(collect_bounded(tables["classes"], MAX_PARAMETERS, "classes"), key=lambda r: (r["tag_index"], r["tag"]))
     terms = [r["term"] for r in vocab]
     tags = [r["tag"] for r in classes]
     if len(terms) * max(1, len(tags)) > MAX_PARAMETERS:
@@ -108,17 +133,12 @@ def load(spark: SparkSession, path: str) -> LinearModel:
         if r["term"] is not None and r["term"] in t_index and r["tag"] in c_index:
             coef[t_index[r["term"]], c_index[r["tag"]]] = r["coef"]
     settings = tables["settings"].first().asDict()
-    thresholds = None
-    if _fs_exists(spark, os.path.join(path, "thresholds")):
-        own = {r["tag"]: r["threshold"] for r in spark.read.parquet(os.path.join(path, "thresholds")).collect()}
-        thresholds = np.array([own[t] for t in tags])
     return LinearModel(
         classes=tags,
         terms=terms,
         idf=[float(r["idf"]) for r in vocab],
         coef=coef,
         intercept=np.array([float(r["intercept"]) for r in classes]),
-        thresholds=thresholds,
         info={"settings": settings, "path": path},
     )
 
@@ -139,11 +159,25 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def promote(spark: SparkSession, path: str) -> None:
+    """Put the version at ``path`` into service among those of its folder."""
+    check_complete(spark, path)
+    root, version = os.path.split(path)
+    n = len([x for x in list_names(spark, os.path.join(root, PROMOTED)) if not x.startswith(".")])
+    touch(spark, os.path.join(root, PROMOTED, f"{n:06d}={version}"))
+
+
+def promoted_version(spark: SparkSession, root: str) -> str | None:
+    """The version of ``root`` that was last put into service, or None."""
+    names = [n for n in list_names(spark, os.path.join(root, PROMOTED)) if not n.startswith(".")]
+    return os.path.join(root, names[-1].split("=", 1)[1]) if names else None
+
+
 def resolve(spark: SparkSession, path: str) -> str:
-    """``path`` itself if it is a bundle version, else the newest complete version in it."""
+    """``path`` itself if it is a bundle version, else the promoted or, if none was, the newest complete version in it."""
     if _fs_exists(spark, os.path.join(path, "settings")):
         return path
-    found = latest_version(spark, path)
+    found = promoted_version(spark, path) or latest_version(spark, path)
     if found is None:
         raise IncompleteBundleError(f"{path} holds no complete model bundle")
     return found
