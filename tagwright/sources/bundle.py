@@ -25,6 +25,7 @@ from .store import list_names, touch
 TABLES = ("vocabulary", "classes", "coefficients", "settings")
 MAX_PARAMETERS = 20_000_000
 PROMOTED = "_promoted"
+WITHDRAWN = "_withdrawn"
 
 SETTINGS_SCHEMA = (
     "version string, as_of date, days int, k int, max_features int, c double, n_snapshot bigint, "
@@ -104,19 +105,41 @@ def load(spark: SparkSession, path: str) -> LinearModel:
     return model
 
 
-def load_from_registry(spark: SparkSession, folder: str) -> LinearModel:
-    """The model last published to ``folder``, whose tables bundle_settings, bundle_classes... hold all versions.
+def registry_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t: spark.read.parquet(table_path(folder, f"bundle_{t}")) for t in TABLES}
 
-    Versions that lack rows in any of the four tables are passed over.
+
+def versions_in_service(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """(published_at in microseconds, version) of a registry's complete versions, in the order they were published.
+
+    Versions that lack rows in any of the four tables, and withdrawn ones, are passed over.
     """
-    tables = {t: spark.read.parquet(table_path(folder, f"bundle_{t}")) for t in TABLES}
+    tables = registry_tables(spark, folder)
     complete = tables["settings"]
     for t in TABLES[:-1]:
         complete = complete.join(tables[t].select("version").distinct(), "version", "left_semi")
-    newest = complete.orderBy(F.desc("published_at"), F.desc("version")).first()
-    if newest is None:
-        raise IncompleteBundleError(f"{folder} holds no complete model version")
-    return model_of({t: df.where(F.col("version") == newest["version"]) for t, df in tables.items()}, folder)
+    known = complete.select(F.unix_micros("published_at").alias("at"), "version")
+    gone = set(list_names(spark, os.path.join(folder, WITHDRAWN)))
+    found = collect_bounded(known, MAX_PARAMETERS, "versions")
+    return sorted((r["at"], r["version"]) for r in found if str(r["version"]) not in gone)
+
+
+def withdraw(spark: SparkSession, folder: str, version: int) -> None:
+    """Keep a registry's version from being loaded as the latest one ever again."""
+    touch(spark, os.path.join(folder, WITHDRAWN, str(version)))
+
+
+def load_from_registry(spark: SparkSession, folder: str, version: int | None = None) -> LinearModel:
+    """A model of ``folder``, whose tables bundle_settings, bundle_classes... hold all versions.
+
+    Without a ``version`` it is the one last published among the complete ones that were not withdrawn.
+    """
+    if version is None:
+        versions = versions_in_service(spark, folder)
+        if not versions:
+            raise IncompleteBundleError(f"{folder} holds no complete model version")
+        version = versions[-1][1]
+    return model_of({t: df.where(F.col("version") == version) for t, df in registry_tables(spark, folder).items()}, folder)
 
 
 def model_of(tables: dict[str, DataFrame], path: str) -> LinearModel:
