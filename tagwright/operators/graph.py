@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tagwright.operators.hot_keys import join_totals
 from tagwright.session import ensure_checkpoint_dir
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
+def _star(edges: DataFrame, n_edges: int, larger: bool) -> DataFrame:
     """Hang each node's larger (or smaller) neighbours on the smallest node next to it."""
     if larger:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
     else:
         both = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    hung = both.join(least, "u")
-    hung = hung.where("v > u").select("v", "m") if larger else hung.select("v", "m").union(least)
+    least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
+    hung = join_totals(both, least, "u", n_edges)
+    hung = hung.where("v > u").select("v", "m") if larger else hung.select("v", "m").union(least.select("u", "m"))
     return hung.toDF("a", "b").where("a != b").distinct()
 
 
@@ -23,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is its smallest reachable node.
 
     Alternates the two star operations until the edges no longer change.  Neighbour
-    lists are never gathered: each step is a minimum per node and a join, so a node
-    with very many neighbours is pre-aggregated and its join can be split.
+    lists are never gathered: each step is a minimum per node and a join that deals the
+    neighbours of a node with very many over several tasks.
     Edges with a null end and self-loops link nothing.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -37,4 +38,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 state.select("b", "b").distinct()
             )
         before = seen
-        state = _star(_star(state, True), False).checkpoint()
+        for larger in (True, False):
+            state = _star(state, seen[0], larger).checkpoint()

@@ -20,11 +20,12 @@ from ..operators import model as mo
 from ..operators import select as se
 from ..operators import tags as tg
 from ..operators import text as nt
+from ..operators.hot_keys import join_totals
 from ..sources import bundle, table_path
 from ..sources.schemas import SNAPSHOT_COLUMNS
 from ..sources.snapshot import read_snapshot, write_snapshot
 from . import pipeline as pl
-from ..session import prepare
+from ..session import checkpoint, prepare
 from .workspace import workspace
 
 # ------------------------------------------------------------------ sources and selection
@@ -338,12 +339,10 @@ def exact_duplicate_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot questions whose normalised title and body are identical."""
     ws = workspace(spark, folder)
     lex = ws.lexicon()
-    keyed = nt.with_combined_text(ws.snapshot(), lex, "text").select("question_id", F.sha2("text", 256).alias("h"))
-    # Pre-aggregate per text, then join the (possibly very large) groups back; a hot
-    # text is split across tasks by adaptive skew-join handling.
-    groups = keyed.groupBy("h").agg(F.min("question_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = groups.where("group_size >= 2")
-    return keyed.join(groups, "h").select("question_id", "group_id", "group_size")
+    # Stored once, so that texts are not normalised again for the join.
+    keyed = checkpoint(nt.with_combined_text(ws.snapshot(), lex, "text").select("question_id", F.sha2("text", 256).alias("h")))
+    groups = keyed.groupBy("h").agg(F.min("question_id").alias("group_id"), F.count(F.lit(1)).alias("n")).where("n >= 2")
+    return join_totals(keyed, groups, "h", keyed.count()).select("question_id", "group_id", F.col("n").alias("group_size"))
 
 
 # ------------------------------------------------------------------ requests
