@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagwright.operators.graph import connected_components
+from tagwright.operators.hot_keys import join_totals
 from tagwright.session import ensure_checkpoint_dir, prepare
 
 SEED = 42
@@ -120,14 +121,15 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     members is cut into chunks, and each pair of chunks is a block of its own, so no
     task holds more than two chunks and no pair is lost.
     """
-    masks = F.array(*[F.lit(m) for m in _block_masks(prints.count(), distance)])
-    keyed = prints.select("print", "id", F.posexplode(masks).alias("mask", "bits")).select(
+    n = prints.count()
+    masks = _block_masks(n, distance)
+    keyed = prints.select("print", "id", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("mask", "bits")).select(
         "print", "id", F.xxhash64("mask", F.col("print").bitwiseAND(F.col("bits"))).alias("key")
     )
-    crowded = keyed.groupBy("key").count().where("count > 1")
-    chunks = F.ceil(F.col("count") / CHUNK).cast("int")
+    crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     placed = (
-        keyed.join(crowded, "key")
+        join_totals(keyed, crowded, "key", n * len(masks))
         .withColumn("chunk", F.pmod(F.xxhash64("print"), chunks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
         .select(F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block"), "print", "id")
@@ -151,12 +153,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     prepare(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select("doc_id", simhash_column(F.col("text"), shingle).alias("print")).checkpoint()
-    once = prints.groupBy("print").agg(F.min("doc_id").alias("id")).checkpoint()
+    once = prints.groupBy("print").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).checkpoint()
     parts = connected_components(near_links(once.where("id is not null"), distance))
     joined = once.join(parts, once["id"] == parts["node"], "left").select(
-        "print", F.coalesce("component", "id").alias("component_id")
+        "print", "n", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(joined, "print").select("doc_id", "print", "component_id")
+    return join_totals(prints, joined, "print", prints.count()).select("doc_id", "print", "component_id")
 
 
 def hex_print(print_: Column) -> Column:
