@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagwright.llm.minhash import ODD, _mix
+from tagwright.operators.hot_keys import join_totals
 from tagwright.session import ensure_checkpoint_dir, prepare
 
 GRAM = 8
@@ -120,11 +121,16 @@ def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(TIDY, before)
 
 
+def _total(counts: DataFrame) -> int:
+    return counts.agg(F.sum("n")).first()[0] or 0
+
+
 def shared_anchors(rows: DataFrame, length: int) -> DataFrame:
     """(row, first, last, whole, mixed): the anchors whose core occurs at least twice; ``mixed`` if in different surroundings."""
     anchors = _anchor_rows(rows, length)
-    cores = anchors.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    shared = anchors.join(cores.where("n > 1").drop("n"), "core")
+    mixed = F.min("whole") != F.max("whole")
+    cores = anchors.groupBy("core").agg(F.count("*").alias("n"), mixed.alias("mixed")).where("n > 1").checkpoint()
+    shared = join_totals(anchors, cores, "core", _total(cores))
     return shared.select("row", "first", "last", "whole", "mixed").checkpoint()
 
 
@@ -135,16 +141,16 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
     anchor occurs again, so do all its strings.  The few others lie where a repeated
     passage begins or ends; there every string is counted by itself, against one of
     each kind of surroundings with the same core.  All counts are summed before they are
-    shuffled, and joins on them can be split.
+    shuffled, and a passage that very many documents share is dealt over several tasks.
     """
     shared = shared_anchors(rows, length)
     alike = shared.where("mixed").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    again = alike.where("n > 1").select("whole", F.lit(True).alias("again"))
-    sure = shared.join(again, "whole", "left").where("not mixed or again").select("row", "first", "last")
+    again = alike.where("n > 1").select("whole", "n")
+    sure = join_totals(shared, again, "whole", shared.count(), "left").where("not mixed or n > 1").select("row", "first", "last")
     open_ = alike.select("one.*").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("open"))
     strings = _string_rows(rows.join(open_, "row"), length)
-    counts = strings.groupBy("string").count().where("count > 1").select("string")
-    found = strings.join(counts, "string").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    counts = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    found = join_totals(strings, counts, "string", _total(counts)).select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     return sure.union(found).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("ranges")).checkpoint()
 
 
