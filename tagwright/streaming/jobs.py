@@ -26,18 +26,21 @@ from ..sources.schemas import QUESTION_POSTS, TAG_REQUESTS
 from ..sources.store import BatchSink, QuestionStore, is_dir
 
 DEFAULT_ALLOWANCE = "1 hour"
+#: Bytes of files that a micro-batch takes at a time.
+BATCH_BYTES = 1 << 30
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, name: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet table ``name`` of ``folder``, file by file, with an explicit schema.
+    """Stream the Parquet table ``name`` of ``folder`` with an explicit schema.
 
     A table may be a single ``<name>.parquet`` file or a folder of part files;
-    new files added to a folder are picked up by later micro-batches.
+    new files added to a folder are picked up by later micro-batches.  A micro-batch takes
+    files up to ``batch_bytes``, and at least one: each has a fixed cost, which many small files would multiply.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
@@ -256,9 +259,9 @@ def live_tag_counts(store: QuestionStore) -> DataFrame:
     )
 
 
-def question_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "question_posts", QUESTION_POSTS)
+def question_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return table_stream(spark, folder, "question_posts", QUESTION_POSTS, batch_bytes)
 
 
-def request_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return table_stream(spark, folder, "tag_requests", TAG_REQUESTS)
+def request_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return table_stream(spark, folder, "tag_requests", TAG_REQUESTS, batch_bytes)

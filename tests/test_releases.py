@@ -138,7 +138,7 @@ def test_stream_goes_on_through_a_release(spark, tmp_path):
     land = lambda rows: spark.createDataFrame(
         [(i, 1, None, now, p) for i, p in rows], "request_id long, client_id long, sent_at timestamp, received_at timestamp, payload string"
     ).write.mode("append").parquet(os.path.join(landing, "tag_requests.parquet"))
-    run = lambda: jobs.serve_stream(spark, jobs.request_stream(spark, landing), bundles, lex, out, cp)
+    run = lambda: jobs.serve_stream(spark, jobs.request_stream(spark, landing, batch_bytes=1), bundles, lex, out, cp)
     land([(1, '{"question": "zork"}'), (2, "{"), (2, "{")])
     with pytest.raises(bundle.IncompleteBundleError):
         run()

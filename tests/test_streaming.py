@@ -48,7 +48,7 @@ def test_stream_scoring_resumes_without_duplicates(spark, sf001, tmp_path):
         os.rename(os.path.join(parts, f), hidden / f)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     def stream():
-        return jobs.request_stream(spark, str(tmp_path / "src"))
+        return jobs.request_stream(spark, str(tmp_path / "src"), batch_bytes=1)
 
     jobs.score_stream(spark, stream(), model, ws.lexicon(), out, cp)
     first = jobs.scored_requests(spark, out).count()
@@ -67,16 +67,23 @@ def test_stream_counts_do_not_depend_on_batching(spark, sf001, tmp_path):
     split_table(os.path.join(sf001, "tag_requests.parquet"), src, "tag_requests", 5, "received_at")
     whole = sq.stream_request_counts_windowed(spark, sf001)
     out, cp = str(tmp_path / "w"), str(tmp_path / "wcp")
-    jobs.windowed_counts_stream(jobs.request_stream(spark, src), out, cp)
+    jobs.windowed_counts_stream(jobs.request_stream(spark, src, batch_bytes=1), out, cp)
     cols = ["client_id", "window_start", "n_requests", "n_late_dropped"]
     assert sorted(jobs.windowed_counts(spark, out).select(*cols).collect()) == sorted(whole.select(*cols).collect())
     out, cp = str(tmp_path / "d"), str(tmp_path / "dcp")
-    jobs.dedupe_stream(jobs.request_stream(spark, src), out, cp)
+    jobs.dedupe_stream(jobs.request_stream(spark, src, batch_bytes=1), out, cp)
     got = as_map(jobs.deduplicated(spark, out), "request_id", "n_copies")
     want = as_map(sq.stream_dedupe_requests(spark, sf001), "request_id", "n_copies")
     assert got == want
 
 
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    src, cp = str(tmp_path / "src"), tmp_path / "cp"
+    split_table(os.path.join(sf0001, "tag_requests.parquet"), src, "tag_requests", 6, "received_at")
+    jobs.late_requests_stream(jobs.request_stream(spark, src), str(tmp_path / "out"), str(cp))
+    assert [n for n in os.listdir(cp / "commits") if n.isdigit()] == ["0"]
+
+
 def requests_table(rows):
     """Made-up requests (request_id, client_id, minute sent, minute received)."""
     at = lambda m: None if m is None else dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m)
@@ -135,7 +142,7 @@ def test_stream_ingest_equals_upsert(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     split_table(os.path.join(sf001, "question_posts.parquet"), src, "question_posts", 3, "question_id")
     out, cp = str(tmp_path / "store"), str(tmp_path / "cp")
-    store = jobs.ingest_stream(spark, jobs.question_stream(spark, src), out, cp, workspace(spark, sf001).params)
+    store = jobs.ingest_stream(spark, jobs.question_stream(spark, src, batch_bytes=1), out, cp, workspace(spark, sf001).params)
     got = sorted(incremental.snapshot_view(store).collect())
     assert got == sorted(sq.upsert_question_snapshot(spark, sf001).collect())
 
