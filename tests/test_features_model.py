@@ -158,3 +158,18 @@ def test_tag_model_drift_agrees_with_evaluation(spark, sf001):
         assert drift[t]["f1_new"] == f1 or abs(drift[t]["f1_new"] - f1) < 1e-12
         assert drift[t]["status"] in ("kept", "added")
     assert all(r["status"] == "removed" for r in drift.values() if not r["in_new"])
+
+
+@pytest.mark.parametrize("width", [1, 10])
+def test_the_driver_receives_one_sum_of_all_partitions(spark, monkeypatch, width):
+    vectors = [np.arange(1.0, width + 1) * i for i in range(6)]
+    partials = spark.createDataFrame([(v.tobytes(),) for v in vectors], "partial binary").repartition(6)
+    received, collect = [], type(partials).collect
+
+    def counted(df):
+        received.extend(rows := collect(df))
+        return rows
+
+    monkeypatch.setattr(type(partials), "collect", counted)
+    assert mo.sum_partials(partials, width, 6).tolist() == sum(vectors).tolist()
+    assert sum(len(r["partial"]) for r in received) == 8 * width
