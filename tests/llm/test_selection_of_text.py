@@ -138,12 +138,16 @@ def test_quality_rejects_runs_of_rare_characters(spark):
 def test_trusted_sample_is_drawn_by_hash_in_each_language(spark):
     lang = F.when(F.col("id") % 5 > 0, "en").when(F.col("id") % 10 == 0, "de")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), lang.alias("lang"), F.col("id").cast("string").alias("text"))
-    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    by_language = {}
-    for r in docs.orderBy(F.xxhash64("doc_id")).collect():
-        by_language.setdefault(r["lang"], []).append(r["text"])
-    got = [r["text"] for r in perplexity.trusted_sample(docs, labels, 70).collect()]
-    assert sorted(got) == sorted(t for texts in by_language.values() for t in texts[:70])
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"), (F.col("doc_id") % 11 == 0).cast("int").alias("toxic"))
+    got = [r["text"] for r in perplexity.trusted_texts(docs, labels.union(labels)).collect()]
+    assert sorted(got) == sorted(str(i) for i in range(3000) if i % 7 and i % 11)  # all of them, each once
+
+
+def test_quality_learns_from_every_trusted_text(spark):
+    texts = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.format_string("%04d", "id").alias("text"))
+    labels = texts.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    grams, counts = perplexity.count_grams(perplexity.trusted_texts(texts, labels))
+    assert counts.sum() == 4 * 6000 and len(grams) == 6 + 60 + 600 + 6000
 
 
 def test_losses_equal_a_plain_statement_of_kneser_ney():
