@@ -2,73 +2,66 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from tagwright.llm.passages import _tidy_shuffles
-from tagwright.session import new_work_dir, prepare
+from tagwright.session import prepare
 
 COMMON = 2048
 PRIOR = 100.0
-MEMORY = 500_000
 FIRST_HASH = 1 << 62
 #: Words whose pairs one task holds at a time, about.
 GROUP = 2_000_000
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of a batch of texts, and the place of their text."""
+    found = pc.utf8_split_whitespace(texts.cast(pa.string()).fill_null(""))
+    words, text = found.flatten(), pc.list_parent_indices(found)
+    real = pc.not_equal(words, "")
+    return words.filter(real), text.filter(real).to_numpy()
+
+
 def common_words(docs: DataFrame, size: int) -> tuple[list[str], int, int]:
     """The ``size`` most frequent words of all texts, ties by name; how many words there are, and how many different ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
+        for batch in batches:
+            counts = split_words(batch.column(0))[0].value_counts()
+            yield pa.record_batch(counts.flatten(), names=["word", "n"])
 
-        def counted() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Both figures are taken from the rows that are sorted, so that the words need not be stored or counted twice.
+    seen = Observation()
+    counts = counts.observe(seen, F.sum("n").alias("total"), F.count("*").alias("different"))
+    found = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(max(size, 1)).collect()]
+    return (found[:size], seen.get["total"], seen.get["different"]) if found else ([], 0, 0)
 
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update((text.as_py() or "").split())
-                if len(seen) > MEMORY:
-                    yield counted()
-                    seen.clear()
-        yield counted()
-
-    path = new_work_dir(docs.sparkSession, "words")
-    docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
-    total, different = counts.agg(F.sum("n"), F.count("*")).first()
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()], total or 0, different
-
-
-class WordNumbers(dict):
-    """1, 2, ... for the common words and a hash from ``FIRST_HASH`` on for any other; remembers recent ones."""
-
-    def __init__(self, common: list[str]):
-        self.common = {w: i for i, w in enumerate(common, start=1)}
-        super().__init__(self.common)
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= MEMORY:
-            self.clear()
-            self.update(self.common)
-        value = self[word] = FIRST_HASH | xxhash.xxh3_64_intdigest(word) >> 2
-        return value
-
-
-def read_words(texts: pa.Array, numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all words of a batch: their numbers, those of the words before (0 where a text begins), and the place of their text."""
-    found = [np.array(list(map(numbers.__getitem__, (t.as_py() or "").split())), np.int64) for t in texts]
-    words = np.concatenate(found) if found else np.zeros(0, np.int64)
-    text = np.repeat(np.arange(len(found)), np.array([len(x) for x in found], np.int64))
+
+def read_words(texts: pa.Array, common: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words of a batch: their numbers, those of the words before (0 where a text begins), and the place of their text.
+
+    The common words have the numbers 1, 2, ... given, any other a hash from ``FIRST_HASH`` on.
+    """
+    found, text = split_words(texts)
+    found = found.dictionary_encode()
+    different = found.dictionary.to_pylist()
+    numbers = np.array([common.get(w) or FIRST_HASH | xxhash.xxh3_64_intdigest(w) >> 2 for w in different], np.int64)
+    words = numbers[found.indices.to_numpy()]
     return words, np.where(np.diff(text, prepend=-1) == 0, np.roll(words, 1), 0), text
 
 
+def number_words(frequent: list[str]) -> dict[str, int]:
+    return {w: i for i, w in enumerate(frequent, start=1)}
+
+
 def cells(before: np.ndarray, words: np.ndarray, common: int) -> np.ndarray:
     """Places of pairs in the table of common words, whose last row and column stand for all other words."""
     return np.minimum(before, common) * (common + 1) + np.minimum(words, common)
@@ -79,7 +72,7 @@ def count_common(docs: DataFrame, frequent: list[str], common: int) -> np.ndarra
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(shared.value)
+        numbers = number_words(shared.value)
         for batch in batches:
             words, before, text = read_words(batch.column(0), numbers)
             target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)[text]
@@ -99,7 +92,7 @@ def common_losses(counts: np.ndarray, different: int) -> tuple[np.ndarray, np.nd
     """What the table of common words knows of -log p(word | word before), and each common word's share of all words.
 
     p is (n(before, word) + PRIOR * share(word)) / (n(before) + PRIOR).  For a pair with another
-    word the table has the parts that depend on a common word before; ``other_losses`` adds the rest.
+    word the table has the parts that depend on a common word before; ``add_losses`` adds the rest.
     """
     share = (counts.sum(axis=0) + 1) / max(counts.sum() + different, 1)
     losses = np.log(counts.sum(axis=1, keepdims=True) + PRIOR) - np.log(counts + PRIOR * share)
@@ -108,53 +101,61 @@ def common_losses(counts: np.ndarray, different: int) -> tuple[np.ndarray, np.nd
     return losses.astype(np.float32).ravel(), share
 
 
-def deal_others(docs: DataFrame, frequent: list[str], n_groups: int) -> DataFrame:
-    """Every pair with a word that is not common, packed by batch of texts and group.
+def deal_pairs(docs: DataFrame, frequent: list[str], tables: list[np.ndarray], common: int, n_groups: int) -> DataFrame:
+    """Every pair with a word that is not common, packed by batch of texts and group, and what the tables know of each text.
 
     All pairs that end in such a word are in one group, and so are those of it and a common
     word after it.  ``place`` has the pair's text in ``docs``, whether the text ends there and whether it is target text.
+    One row of each batch has all its texts and no pairs, but ``known``: their numbers of words and losses by the tables.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, tables))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(shared.value)
-        for batch in batches:
+        frequent, tables = shared.value
+        numbers = number_words(frequent)
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches, start=first):
             words, before, text = read_words(batch.column(1), numbers)
+            n, cell = batch.num_rows, cells(before, words, common)
+            known = np.array([np.bincount(text, minlength=n), *(np.bincount(text, x[cell], n) for x in tables)], np.float64)
+            rows = [(number % n_groups, np.arange(n), b"", b"", b"", known.tobytes())]
             target = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)[text]
             flags = 2 * (np.diff(text, append=-1) != 0) + target
             other = np.flatnonzero(np.maximum(words, before) >= FIRST_HASH)
             words, before, text, flags = (x[other] for x in (words, before, text, flags))
             group = np.where(words >= FIRST_HASH, words, before) % n_groups
-            order = np.lexsort((words, group))
+            order = np.argsort(group, kind="stable")
             starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-            rows = []
             for part in np.split(order, starts[1:]) if len(order) else []:
-                own, at = np.unique(text[part], return_inverse=True)
-                place = (4 * at + flags[part]).astype(np.int32)
-                rows.append((int(group[part[0]]), own, words[part].tobytes(), before[part].tobytes(), place.tobytes()))
-            if rows:
-                group, own, *packed = zip(*rows)
-                ends = np.cumsum([0, *map(len, own)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), batch.column(0).take(pa.array(np.concatenate(own))))
-                columns = [pa.array(group, pa.int64()), ids, *(pa.array(x, pa.binary()) for x in packed)]
-                yield pa.record_batch(columns, names=["group", "docs", "words", "before", "place"])
+                # Pairs are in the order of their texts.
+                new = np.diff(text[part], prepend=-1) != 0
+                place = (4 * (np.cumsum(new) - 1) + flags[part]).astype(np.int32)
+                rows.append((int(group[part[0]]), text[part][new], words[part].tobytes(), before[part].tobytes(), place.tobytes(), b""))
+            group, own, *packed = zip(*rows)
+            ends = np.cumsum([0, *map(len, own)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), batch.column(0).take(pa.array(np.concatenate(own))))
+            columns = [pa.array([number] * len(rows), pa.int64()), pa.array(group, pa.int64()), ids, *(pa.array(x, pa.binary()) for x in packed)]
+            yield pa.record_batch(columns, names=["batch", "group", "docs", "words", "before", "place", "known"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "is_target").mapInArrow(
-        deal, f"group long, docs array<{kind}>, words binary, before binary, place binary"
+        deal, f"batch long, group long, docs array<{kind}>, words binary, before binary, place binary, known binary"
     )
 
 
-def other_losses(pairs: DataFrame, shares: list[np.ndarray], scales: list[float], sizes: list[float]) -> DataFrame:
-    """(doc_id, n_words, own, general): what the pairs of ``deal_others`` add to their texts' losses; n_words is 0."""
+def add_losses(pairs: DataFrame, shares: list[np.ndarray], scales: list[float], sizes: list[float]) -> DataFrame:
+    """(doc_id, n_words, own, general): the numbers of words and the losses of all texts, a row for each batch they are in.
+
+    The losses stay packed, as the pairs of ``deal_pairs`` are, until those of a batch are together.
+    So a text has one row in the end, not one for each group that its words are in.
+    """
     shared = pairs.sparkSession.sparkContext.broadcast(shares)
 
     def add(table: pa.Table) -> pa.Table:
-        ids = table["docs"].combine_chunks()
         words, before, place = (
             np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("words", np.int64), ("before", np.int64), ("place", np.int32))
         )
-        n_docs = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+        n_docs = pc.list_value_length(table["docs"]).to_numpy()
         n_pairs = pc.binary_length(table["place"]).to_numpy() // 4
         doc = (place >> 2) + np.repeat(np.cumsum(n_docs) - n_docs, n_pairs)
         order = np.lexsort((before, words))
@@ -162,17 +163,27 @@ def other_losses(pairs: DataFrame, shares: list[np.ndarray], scales: list[float]
         new = np.diff(words, prepend=-1) != 0
         word, pair = np.cumsum(new) - 1, np.cumsum(new | (np.diff(before, prepend=-1) != 0)) - 1
         other, goes_on = words >= FIRST_HASH, place & 2 == 0
-        sums = []
-        for weight, share, scale, size in zip((place & 1, np.ones(len(place))), shared.value, scales, sizes):
+        known = [np.frombuffer(x).reshape(3, -1) if x else np.zeros((3, n)) for x, n in zip(table["known"].to_pylist(), n_docs)]
+        sums = np.concatenate(known, axis=1)
+        for row, weight, share, scale, size in zip(sums[1:], (place & 1, np.ones(len(place))), shared.value, scales, sizes):
             n, n_before = (np.bincount(word, x)[word] * scale for x in (weight, weight * goes_on))
             own = np.where(other, (n + 1) / size, share[np.where(other, 0, words)])
             losses = np.where(other & goes_on, np.log(n_before + PRIOR), 0) - np.log(np.bincount(pair, weight)[pair] * scale + PRIOR * own)
-            sums.append(np.bincount(doc, losses, int(n_docs.sum())))
-        docs = ids.flatten()
-        return pa.table([docs, pa.array(np.zeros(len(docs), np.int64)), *map(pa.array, sums)], names=["doc_id", "n_words", "own", "general"])
+            row += np.bincount(doc, losses, len(row))
+        packed = [x.tobytes() for x in np.split(sums, np.cumsum(n_docs)[:-1], axis=1)]
+        return pa.table({"batch": table["batch"], "docs": table["docs"], "sums": pa.array(packed, pa.binary())})
 
-    kind = pairs.schema["docs"].dataType.elementType.simpleString()
-    return pairs.groupBy("group").applyInArrow(add, f"doc_id {kind}, n_words long, own double, general double")
+    def unpack(table: pa.Table) -> pa.Table:
+        sums = np.concatenate([np.frombuffer(x).reshape(3, -1) for x in table["sums"].to_pylist()], axis=1)
+        docs = pc.list_flatten(table["docs"])
+        texts = pa.table([docs, *map(pa.array, sums)], names=["doc_id", "n_words", "own", "general"])
+        found = texts.group_by("doc_id").aggregate([(x, "sum") for x in ("n_words", "own", "general")])
+        columns = [found["doc_id"], found["n_words_sum"].cast(pa.int64()), found["own_sum"], found["general_sum"]]
+        return pa.table(columns, names=["doc_id", "n_words", "own", "general"])
+
+    docs = pairs.schema["docs"].dataType
+    packed = pairs.groupBy("group").applyInArrow(add, f"batch long, docs {docs.simpleString()}, sums binary")
+    return packed.groupBy("batch").applyInArrow(unpack, f"doc_id {docs.elementType.simpleString()}, n_words long, own double, general double")
 
 
 def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) -> DataFrame:
@@ -205,20 +216,8 @@ def score_relevance(docs: DataFrame, target: DataFrame, common: int = COMMON) ->
     scales = [1.0, float(counts[0].sum() / max(total, 1))]
     tables, shares = zip(*(common_losses(n * scale, different) for n, scale in zip(counts, scales)))
     sizes = [float(n.sum() * scale + different) for n, scale in zip(counts, scales)]
-    model = spark.sparkContext.broadcast((frequent, *tables))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, own, general = model.value
-        numbers = WordNumbers(frequent)
-        for batch in batches:
-            words, before, text = read_words(batch.column(1), numbers)
-            cell, n = cells(before, words, common), batch.num_rows
-            sums = [np.bincount(text, minlength=n), *(np.bincount(text, x[cell], n).astype(np.float64) for x in (own, general))]
-            yield pa.record_batch([batch.column(0), *map(pa.array, sums)], names=["doc_id", "n_words", "own", "general"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    known = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, own double, general double")
-    others = other_losses(deal_others(marked, frequent, 1 + total // GROUP), list(shares), scales, sizes)
-    sums = known.union(others).groupBy("doc_id").agg(*(F.sum(x).alias(x) for x in ("n_words", "own", "general")))
+    pairs = deal_pairs(marked, frequent, list(tables), common, 1 + total // GROUP)
+    losses = add_losses(pairs, list(shares), scales, sizes)
+    sums = losses.groupBy("doc_id").agg(*(F.sum(x).alias(x) for x in ("n_words", "own", "general")))
     means = [F.try_divide(F.col(x), F.col("n_words")).alias(name) for x, name in (("own", "target_loss"), ("general", "corpus_loss"))]
     return sums.select("doc_id", "n_words", *means).withColumn("difference", F.col("target_loss") - F.col("corpus_loss"))

@@ -228,6 +228,16 @@ def test_relevance_equals_brute_force(spark, monkeypatch, common, group):
             assert got[i].target_loss is None and got[i].difference is None
 
 
+def test_a_text_has_one_row_of_losses_however_many_groups_its_words_are_in(spark):
+    texts = [words(i, 40, 50) for i in range(30)]
+    docs = table(spark, texts).withColumn("is_target", F.col("doc_id") < 9).coalesce(1)
+    flat = [np.zeros(81, np.float32)] * 2
+    pairs = relevance.deal_pairs(docs, [f"none{i}" for i in range(7)], flat, 8, 64)
+    assert pairs.select("group").distinct().count() > 30
+    losses = relevance.add_losses(pairs, [np.full(9, 0.1)] * 2, [1.0, 1.0], [100.0, 100.0]).collect()
+    assert sorted((r.doc_id, r.n_words) for r in losses) == [(i, 40) for i in range(30)]
+
+
 def test_fingerprints_estimate_jaccard(spark):
     base = words(30, 600).split()
     texts = ODD + [" ".join(base), " ".join(base), " ".join(base[:450] + words(31, 150).split()), words(32, 600)]
