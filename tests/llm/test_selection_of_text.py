@@ -150,6 +150,23 @@ def test_quality_learns_from_every_trusted_text(spark):
     assert counts.sum() == 4 * 6000 and len(grams) == 6 + 60 + 600 + 6000
 
 
+def test_grams_are_counted_in_small_pieces_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "PIECE", 100)
+    texts = [t for t in ODD if t] + [words(i, 40) for i in range(20)]
+    read = [b"\n\n\n" + t.encode() for t in texts]
+    expected = Counter(int.from_bytes(t[i : i + 4]) for t in read for i in range(len(t) - 3))
+    grams, counts = perplexity.count_grams(table(spark, texts).select("text"))
+    assert dict(zip(grams.tolist(), counts.tolist())) == expected
+
+
+def test_texts_are_not_shuffled_to_find_a_few_trusted_ones(spark):
+    labels = spark.range(3_000_000).selectExpr("id as doc_id", "int(id < 9) as quality", "0 as toxic")
+    trusted = perplexity.store_trusted(labels.union(labels))
+    found = perplexity.trusted_texts(table(spark, ["a"] * 20), trusted)
+    assert trusted.count() == found.count() == 9
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_losses_equal_a_plain_statement_of_kneser_ney():
     texts = [words(i, 60) for i in range(30)] + ["é ñ 漢", "0"]
     text = [("\n\n\n" + t).encode() for t in texts]
