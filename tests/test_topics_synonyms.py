@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagwright.plans import queries, similarity, topics
@@ -40,6 +41,29 @@ def test_barred_items_are_passed_over(spark):
     assert {r.a: r.b for r in best.collect()} == {1: 3, 2: 1, 3: 3, 4: 4, 5: 2}
 
 
+def test_blocks_in_different_partitions_meet(spark):
+    """Made-up unit vectors in blocks of two rows, whose partitions are not joined into one."""
+    vectors = [(k, [0, 1], [math.cos(k / 10), math.sin(k / 10)]) for k in range(1, 12)]
+    items = spark.createDataFrame(vectors, "b long, idx array<int>, val array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        best = similarity.blocked_top_k(items.withColumnRenamed("b", "a"), items, 2, 1, "a", "b", block_rows=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.a: r.b for r in best} == {k: k for k in range(1, 12)}
+
+
+def test_best_matches_equal_sorting_all_items(monkeypatch):
+    """Made-up vectors with many equal similarities, seven rows at a time."""
+    monkeypatch.setattr(similarity, "DENSE_ROWS", 7)
+    rng = np.random.default_rng(0)
+    x, y = rng.integers(0, 3, (5, 4)) / 2, rng.integers(0, 3, (40, 4)) / 2
+    tables = [pa.table({"key": list(range(len(m))), "idx": [[0, 1, 2, 3]] * len(m), "val": m.tolist()}) for m in (x, y)]
+    query, item, found = similarity.best_matches(*tables, 4, 3)
+    want = [(q, i) for q in range(5) for i in sorted(range(40), key=lambda i: (-(x[q] @ y[i]), i))[:3] if x[q] @ y[i] > 0]
+    assert list(zip(query, item)) == want and np.allclose(found, (x @ y.T)[query, item])
+
+
 def test_tag_synonyms_equal_a_plain_statement(spark, sf001):
     idf = {r.term: r.idf for r in workspace(spark, sf001).features().vocab.collect()}
     text = {r.question_id: f"{r.title_norm} {r.body_norm}" for r in queries.normalize_text(spark, sf001).collect()}
