@@ -124,13 +124,13 @@ def deal_pairs(docs: DataFrame, frequent: list[str], tables: list[np.ndarray], c
             other = np.flatnonzero(np.maximum(words, before) >= FIRST_HASH)
             words, before, text, flags = (x[other] for x in (words, before, text, flags))
             group = np.where(words >= FIRST_HASH, words, before) % n_groups
-            order = np.argsort(group, kind="stable")
+            # Equal words side by side take little room once compressed.
+            order = np.lexsort((before, words, group))
             starts = np.flatnonzero(np.diff(group[order], prepend=-1))
             for part in np.split(order, starts[1:]) if len(order) else []:
-                # Pairs are in the order of their texts.
-                new = np.diff(text[part], prepend=-1) != 0
-                place = (4 * (np.cumsum(new) - 1) + flags[part]).astype(np.int32)
-                rows.append((int(group[part[0]]), text[part][new], words[part].tobytes(), before[part].tobytes(), place.tobytes(), b""))
+                own, at = np.unique(text[part], return_inverse=True)
+                place = (4 * at + flags[part]).astype(np.int32)
+                rows.append((int(group[part[0]]), own, words[part].tobytes(), before[part].tobytes(), place.tobytes(), b""))
             group, own, *packed = zip(*rows)
             ends = np.cumsum([0, *map(len, own)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), batch.column(0).take(pa.array(np.concatenate(own))))

@@ -294,3 +294,11 @@ def test_empty_tables_give_empty_results(spark):
         chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
     ):
         assert result.count() == 0
+
+
+def test_equal_words_are_packed_side_by_side(spark):
+    """Of a made-up text, so that they take little room once compressed."""
+    docs = spark.createDataFrame([(1, "oak elm ash oak elm fir oak", True), (2, "elm oak", False)], "doc_id long, text string, is_target boolean")
+    packed = relevance.deal_pairs(docs.coalesce(1), [], [np.zeros(4)] * 2, 1, 1).where("words != x''").collect()
+    words = [np.frombuffer(r["words"], np.int64) for r in packed]
+    assert sum(map(len, words)) == 9 and all((np.diff(w) >= 0).all() for w in words)
