@@ -14,7 +14,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagwright.session import new_work_dir, prepare
+from tagwright.session import new_work_dir, prepare, returning_memory
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 #: The description of the same tokenizer, with the tokens added to its vocabulary.
@@ -70,7 +70,7 @@ def token_ids(text: Column, end_id: int, tokenizer_dir: str | None = None) -> Co
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         end = end_id.to_bytes(ID_BYTES, "little")
-        for texts in batches:
+        for texts in returning_memory(batches):
             yield pd.Series([encoder.encode(t or "") + end for t in texts], dtype=object)
 
     return encode(text)

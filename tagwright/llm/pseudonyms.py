@@ -12,7 +12,7 @@ from math import isqrt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagwright.session import prepare
+from tagwright.session import prepare, returning_memory
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -247,7 +247,7 @@ def pseudonyms(text: Column, key: str) -> Column:
     @F.pandas_udf("text string, n_replaced long")
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         permute = Permutation(key.encode())
-        for texts in batches:
+        for texts in returning_memory(batches):
             done = [(None, 0) if t is None else pseudonymise(t, permute) for t in texts]
             yield pd.DataFrame(done, columns=["text", "n_replaced"])
 

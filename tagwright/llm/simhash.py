@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tagwright.operators.graph import connected_components
 from tagwright.operators.hot_keys import join_totals
-from tagwright.session import ensure_checkpoint_dir, prepare
+from tagwright.session import ensure_checkpoint_dir, prepare, returning_memory
 
 SEED = 42
 BITS = 64
@@ -43,7 +43,7 @@ def simhash(text: str | None, shingle: int) -> int:
 def simhash_column(text: Column, shingle: int) -> Column:
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in returning_memory(batches):
             yield pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
     return fingerprints(text)
